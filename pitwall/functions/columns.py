@@ -40,10 +40,17 @@ def with_lineage(df: DataFrame, data_source: str, file_date: str | None) -> Data
 
 
 def race_timestamp(date: Column, time: Column) -> Column:
-    """Race start from a date and an ``HH:mm:ss`` text; NULL when either is
-    missing, when the time is the raw null marker, or when it does not parse."""
-    text = F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), time)
-    return F.try_to_timestamp(text, F.lit(RACE_TIMESTAMP_FORMAT))
+    """Race start from a date and an ``HH:mm:ss`` text, read in UTC whatever the
+    session zone; NULL when either is missing, when the time is the raw null
+    marker, or when it does not parse."""
+    text = F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), time, F.lit(" +00:00"))
+    return F.try_to_timestamp(text, F.lit(RACE_TIMESTAMP_FORMAT + " XXX"))
+
+
+def utc_date_text(ts: Column) -> Column:
+    """``yyyy-MM-dd`` of a timestamp's UTC calendar day, whatever the session zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast(T.IntegerType()))
+    return F.date_format(day, "yyyy-MM-dd")
 
 
 def full_name(name: Column) -> Column:

@@ -33,6 +33,13 @@ def race_partition(race_id: Column, width: int = RACES_PER_PARTITION) -> Column:
     return F.coalesce(F.floor(race_id / F.lit(width)), F.lit(NO_RACE_PARTITION)).cast(T.IntegerType())
 
 
+def by_partition(df: DataFrame, column: str) -> DataFrame:
+    """Group rows by their output partition before a partitioned write, so each
+    partition gets few files; adaptive execution splits a skewed partition
+    across tasks and merges small ones."""
+    return df.hint("rebalance", column)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Layout of one stored table."""
@@ -100,9 +107,12 @@ class Store:
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (created if absent)."""
         spec = self.specs[name]
-        writer = self._with_partition(spec, df).write.mode("overwrite")
+        rows = self._with_partition(spec, df)
         if spec.partition_column:
+            writer = by_partition(rows, spec.partition_column).write.mode("overwrite")
             writer = writer.partitionBy(spec.partition_column)
+        else:
+            writer = rows.write.mode("overwrite")
         writer.parquet(self.path(name))
         self._known.add(name)
 
@@ -149,7 +159,9 @@ class Store:
         narrowed = narrowed.select(*spec.schema.fieldNames())
         merged = merge(narrowed, staged.select(*spec.schema.fieldNames()))
         result = self._with_partition(spec, merged).checkpoint(eager=True)
-        writer = result.write.mode("overwrite")
         if part is not None:
+            writer = by_partition(result, part).write.mode("overwrite")
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
+        else:
+            writer = result.write.mode("overwrite")
         writer.parquet(self.path(name))
