@@ -177,11 +177,9 @@ def gaps_to_leader(laps: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     counted = F.when((F.col("lap") >= 1) & F.col("milliseconds").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    from_lap_one = F.when(F.col("lap") >= 1, F.col("milliseconds").cast(T.LongType()))
     with_sum = rows.withColumns(
-        {
-            "__sum": F.sum(F.col("milliseconds").cast(T.LongType())).over(so_far),
-            "__timed": F.sum(counted).over(so_far),
-        }
+        {"__sum": F.sum(from_lap_one).over(so_far), "__timed": F.sum(counted).over(so_far)}
     )
     cumulative = F.when(
         (F.col("lap") >= 1) & (F.col("__timed") == F.col("lap")), F.col("__sum")
