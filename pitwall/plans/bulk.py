@@ -79,7 +79,7 @@ def race_results_after(
     )
     order = [F.col("result_id").asc_nulls_last()] + [
         F.col(c).asc_nulls_last()
-        for c in ("driver_number", "driver_nationality", "team", "points", "position")
+        for c in derived.RACE_RESULTS_TIE_BREAK
     ]
     batches = dedup_by_key(wide, ["__drop", *derived.RACE_RESULTS_KEYS], order)
     current = latest_per_key(batches, list(derived.RACE_RESULTS_KEYS), "__drop")

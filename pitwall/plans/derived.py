@@ -78,6 +78,13 @@ CALCULATED_SCHEMA = T.StructType(
     ]
 )
 
+#: After the lowest result id, the columns that decide which of several wide
+#: rows of one (race, driver name) is kept, so the pick is repeatable.
+RACE_RESULTS_TIE_BREAK = (
+    "driver_number", "driver_nationality", "team", "points", "position", "race_year", "race_name",
+    "race_date", "circuit_location", "grid", "fastest_lap", "race_time",
+)
+
 DRIVER_STANDINGS_KEYS = ("race_year", "driver_name", "driver_nationality")
 TEAM_STANDINGS_KEYS = ("race_year", "team")
 RACE_RESULTS_KEYS = ("race_id", "driver_name")
@@ -124,7 +131,7 @@ def race_results(
         .withColumn("created_date", audit_time(now))
     )
     order = [F.col("result_id").asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in ("driver_number", "driver_nationality", "team", "points", "position")
+        F.col(c).asc_nulls_last() for c in RACE_RESULTS_TIE_BREAK
     ]
     wide = dedup_by_key(wide, list(RACE_RESULTS_KEYS), order)
     return wide.select(*RACE_RESULTS_SCHEMA.fieldNames())

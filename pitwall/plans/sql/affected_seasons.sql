@@ -51,7 +51,9 @@ rr_batches AS (
         SELECT *, row_number() OVER (
             PARTITION BY file_date, race_id, driver_name
             ORDER BY result_id NULLS LAST, driver_number NULLS LAST, driver_nationality NULLS LAST,
-                     team NULLS LAST, points NULLS LAST, position NULLS LAST) AS pick
+                     team NULLS LAST, points NULLS LAST, position NULLS LAST, race_year NULLS LAST,
+                     race_name NULLS LAST, race_date NULLS LAST, circuit_location NULLS LAST, grid NULLS LAST,
+                     fastest_lap NULLS LAST, race_time NULLS LAST) AS pick
         FROM rr_wide)
     WHERE pick = 1
 ),
