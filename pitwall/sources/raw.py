@@ -3,6 +3,10 @@ the drop folder it came from (``file_date``) and when its file landed.
 
 Reads always use the dataset's explicit schema, so a filter on ``file_date``
 is pushed into the Parquet scan and only the needed columns are read.
+
+Every job takes its raw input as ``raw_root``: the folder of landed Parquet
+tables, or a source object with a ``read(spark, dataset)`` method such as
+:class:`pitwall.sources.files.DropFolders` for dated folders of CSV and JSON.
 """
 
 from __future__ import annotations
@@ -17,8 +21,10 @@ def raw_path(root: str, dataset: Dataset) -> str:
     return f"{root.rstrip('/')}/{dataset.raw_name}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
+def read_raw(spark: SparkSession, root, dataset: Dataset) -> DataFrame:
     """Every landed row of a raw dataset, all drops."""
+    if not isinstance(root, str):
+        return root.read(spark, dataset).select(*dataset.raw_schema.fieldNames())
     return spark.read.schema(dataset.raw_schema).parquet(raw_path(root, dataset))
 
 
