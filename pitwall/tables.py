@@ -33,6 +33,11 @@ def race_partition(race_id: Column, width: int = RACES_PER_PARTITION) -> Column:
     return F.coalesce(F.floor(race_id / F.lit(width)), F.lit(NO_RACE_PARTITION)).cast(T.IntegerType())
 
 
+def _partition_key(value: Column) -> Column:
+    """A partition value as text, with NULL mapped to a marker no value takes."""
+    return F.coalesce(value.cast(T.StringType()), F.lit("\u0000null"))
+
+
 def by_partition(df: DataFrame, column: str) -> DataFrame:
     """Group rows by their output partition before a partitioned write, so each
     partition gets few files; adaptive execution splits a skewed partition
@@ -151,9 +156,12 @@ class Store:
             # One row per touched partition: bounded by the table's partition
             # count, not by its data, so it is safe to broadcast.
             touched = touched.distinct()
+            # Plain equality on a NULL-aware key keeps dynamic partition
+            # pruning (a null-safe comparison would disable it), so only the
+            # touched partitions' files are read.
             narrowed = stored.join(
-                F.broadcast(touched.withColumnRenamed(part, "__part")),
-                stored[part].eqNullSafe(F.col("__part")),
+                F.broadcast(touched.select(_partition_key(F.col(part)).alias("__part"))),
+                _partition_key(stored[part]) == F.col("__part"),
                 "left_semi",
             )
         narrowed = narrowed.select(*spec.schema.fieldNames())
