@@ -2,10 +2,11 @@
 Parquet folders below one root: ``<root>/<layer>/<table>``.
 
 Writes are whole-table replaces or keyed upserts.  An upsert reads only the
-partitions the incoming rows touch, merges them, cuts the lineage with a
-reliable checkpoint (in the shared ``spark.checkpoint.dir``) and writes them
-back with dynamic partition overwrite, so partitions outside the batch keep
-their files.  Plain Parquet has no multi-writer isolation: one job at a time
+partitions the incoming rows touch, merges them and writes them back with
+dynamic partition overwrite, so partitions outside the batch keep their
+files; the old files of a touched partition are replaced only when the write
+commits.  A table without partitions is merged into a reliable checkpoint
+(in the shared ``spark.checkpoint.dir``) before its files are replaced.  Plain Parquet has no multi-writer isolation: one job at a time
 may write a table.
 """
 
@@ -166,10 +167,15 @@ class Store:
             )
         narrowed = narrowed.select(*spec.schema.fieldNames())
         merged = merge(narrowed, staged.select(*spec.schema.fieldNames()))
-        result = self._with_partition(spec, merged).checkpoint(eager=True)
+        # Dynamic overwrite replaces the touched partitions only when the job
+        # commits, after every read of them, so the merge may read the
+        # partitions it rewrites.  Lineage starts at the stored files.
+        result = self._with_partition(spec, merged)
         if part is not None:
             writer = by_partition(result, part).write.mode("overwrite")
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
         else:
-            writer = result.write.mode("overwrite")
+            # A table without partitions is rewritten whole: materialize the
+            # merge in the shared checkpoint folder before replacing its files.
+            writer = result.checkpoint(eager=True).write.mode("overwrite")
         writer.parquet(self.path(name))
