@@ -9,6 +9,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.datasets import ALL_DATASETS, BY_RAW_NAME
 from pitwall.plans import bulk, reports, seasons, weekly
@@ -191,3 +192,19 @@ def test_a_row_at_the_window_start_belongs_to_that_window(spark):
 
 def test_raw_dataset_lookup_covers_every_table():
     assert set(BY_RAW_NAME) == {d.raw_name for d in ALL_DATASETS}
+
+
+def test_reports_in_presentation_order_and_limited(spark):
+    calc = spark.createDataFrame(
+        [(2001, "B", 9), (2001, "A", 9), (2000, "C", 1), (2000, "A", 5)],
+        "race_year int, driver_name string, calculated_points int",
+    )
+    report = reports.dominance(calc, "driver_name", more_than=0)
+    assert [r.driver_name for r in reports.presented(report, "driver_name").collect()] == ["B", "A", "C"]
+    assert [r.driver_name for r in reports.leading(report, "driver_name", 1).collect()] == ["B"]
+    by_season = calc.groupBy("race_year", "driver_name").agg(
+        F.sum("calculated_points").alias("total_points"), F.count(F.lit(1)).alias("total_races"),
+        F.avg("calculated_points").alias("avg_points"),
+    )
+    ordered = [(r.race_year, r.driver_name) for r in reports.presented(by_season, "driver_name").collect()]
+    assert ordered == [(2000, "A"), (2000, "C"), (2001, "A"), (2001, "B")]

@@ -111,3 +111,15 @@ def test_published_objects_answer_sql(spark, small_dir):
     assert counts["session view"] == counts["global view"] == counts["table over a location"] > 0
     assert counts["stored view"] == counts["created-as-select table"]
     assert spark.sql(f"SELECT count(*) AS n FROM {publish.SESSION_VIEW}").first().n == counts["session view"]
+
+
+def test_parameterized_season_query(spark, small_dir):
+    from pitwall.plans import publish
+
+    counts = publish.publish_views(spark, small_dir).collect()
+    database = next(r.object_name for r in counts if r.kind == "table over a location").split(".")[0]
+    season = publish.season_rows(spark, database, 2020)
+    assert season.count() == next(r.row_count for r in counts if r.kind == "stored view")
+    name = season.select("driver_name").filter("driver_name IS NOT NULL").first().driver_name
+    one = publish.season_rows(spark, database, 2020, driver_name=name)
+    assert one.count() >= 1 and {r.driver_name for r in one.collect()} == {name}
