@@ -16,7 +16,7 @@ from pitwall.datasets import CIRCUITS, CONSTRUCTORS, DRIVERS, LAST_DROP, RACES,
 from pitwall.functions.columns import top_ten_score, truncate_to_int
 from pitwall.operators.merge import all_not_null, dedup_by_key, latest_per_key
 from pitwall.plans import derived
-from pitwall.plans.ingest import _per_drop, processed_facts
+from pitwall.plans.ingest import shape_drops, processed_facts
 from pitwall.sources.raw import read_raw
 
 
@@ -24,7 +24,7 @@ def dimension_by_drop(spark: SparkSession, raw_root: str, dataset: Dataset, last
     """Distinct shaped rows of every drop of a dimension up to ``last_drop``,
     with the drop date in ``__drop``."""
     raw = read_raw(spark, raw_root, dataset).filter(F.col("file_date") <= F.lit(last_drop))
-    return _per_drop(dataset, raw, "").distinct()
+    return shape_drops(dataset, raw, "").distinct()
 
 
 def results_batches(spark: SparkSession, raw_root: str, last_drop: str) -> DataFrame:
@@ -34,7 +34,7 @@ def results_batches(spark: SparkSession, raw_root: str, last_drop: str) -> DataF
     exactly drop ``d``'s batch, so no replay is needed to recover them.
     """
     raw = read_raw(spark, raw_root, RESULTS).filter(F.col("file_date") <= F.lit(last_drop))
-    shaped = _per_drop(RESULTS, raw, "")
+    shaped = shape_drops(RESULTS, raw, "")
     others = [c for c in RESULTS.columns if c != "result_id"]
     order = [F.col("result_id").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in others]
     return dedup_by_key(shaped, ["__drop", "race_id", "driver_id"], order)

@@ -92,7 +92,7 @@ def drop_start(file_date: Column) -> Column:
     return F.to_timestamp(F.concat(file_date, F.lit(" 00:00:00+00:00")), "yyyy-MM-dd HH:mm:ssXXX")
 
 
-def _per_drop(dataset: Dataset, raw: DataFrame, data_source: str) -> DataFrame:
+def shape_drops(dataset: Dataset, raw: DataFrame, data_source: str) -> DataFrame:
     """Shaped rows of many drops, each stamped with its own drop's load time,
     with the drop date kept in ``__drop``."""
     df = raw.withColumn("__drop", F.col("file_date"))
@@ -122,7 +122,7 @@ def processed_facts(
     repeated upserts leave them.  The same conflicts stop the job.
     """
     raw = read_raw(spark, raw_root, dataset).filter(F.col("file_date") <= F.lit(last_drop))
-    shaped = _per_drop(dataset, raw, data_source)
+    shaped = shape_drops(dataset, raw, data_source)
     keys = list(dataset.merge_keys)
     if dataset is RESULTS:
         others = [c for c in dataset.columns if c != "result_id"]

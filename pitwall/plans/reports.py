@@ -70,6 +70,21 @@ def trend(calculated: DataFrame, name: str, rank_name: str, top: int, more_than:
     )
 
 
+def presented(report: DataFrame, name: str) -> DataFrame:
+    """A report in presentation order: by season if it has one, then by
+    average descending, then by name (NULLs first) so the order is total."""
+    order = [F.col("avg_points").desc(), F.col(name).asc_nulls_first()]
+    if "race_year" in report.columns:
+        order = [F.col("race_year").asc()] + order
+    return report.orderBy(*order)
+
+
+def leading(report: DataFrame, name: str, n: int) -> DataFrame:
+    """The first ``n`` rows of a report in presentation order (a row limit,
+    so ties at the cut are broken by name; use ``ranked`` to keep ties)."""
+    return presented(report, name).limit(n)
+
+
 def _calculated(spark: SparkSession, raw_root: str) -> DataFrame:
     return calculated_after(spark, raw_root, LAST_DROP)
 
