@@ -4,7 +4,7 @@
 task.  :func:`global_rank` instead splits rows into value ranges at
 approximate quantiles of ``x``: equal values always share a range, so each
 range can be ranked on its own, and a range's offset is the number of rows in
-the ranges before it.  The only data on the driver is the list of range
+the ranges before it.  The only data on the Spark driver is the list of range
 boundaries.
 """
 

@@ -23,8 +23,8 @@ from pitwall.sources.raw import read_raw
 #: Rank error allowed to the approximate lap-time percentiles, as a fraction
 #: of a race's lap count (``percentile_approx`` accuracy is its inverse).
 PERCENTILE_RANK_ERROR = 0.001
-#: Relative standard deviation of the approximate distinct count; the
-#: contract of the report is a 5% bound, five deviations away.
+#: Relative standard deviation of the approximate distinct count; the report
+#: promises counts within 5%, five deviations away.
 DISTINCT_RSD = 0.01
 
 

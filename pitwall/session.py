@@ -61,7 +61,7 @@ def shared_root(spark: SparkSession) -> str:
 
     A local session without the setting gets a private temporary folder, which
     is then registered as its checkpoint folder.  A cluster session without it
-    is an error: executors could not see a folder on the driver's disk.
+    is an error: executors could not see a folder on the Spark driver's disk.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()

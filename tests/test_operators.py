@@ -1,4 +1,7 @@
-"""Row-change, ranking and quality operators on small hand-built tables."""
+"""Row-change, ranking and quality operators on small hand-built tables.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
