@@ -69,6 +69,28 @@ def load_audit_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     return out
 
 
+def landing_delays(spark: SparkSession, raw_root: str) -> DataFrame:
+    """How late each raw dataset's files land, per drop: rows, the earliest and
+    latest landing as hours after the drop date's midnight UTC, and rows that
+    landed more than two days after it.  The streaming jobs wait out the
+    latest delay before they close a drop."""
+    out = None
+    for dataset in ALL_DATASETS:
+        rows = read_raw(spark, raw_root, dataset).select("file_date", "landed_at")
+        drop_start = F.unix_seconds(
+            F.to_timestamp(F.concat(F.col("file_date"), F.lit(" 00:00:00+00:00")), "yyyy-MM-dd HH:mm:ssXXX")
+        )
+        hours = (F.unix_seconds("landed_at") - drop_start) / F.lit(3600.0)
+        delays = rows.groupBy("file_date").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min(hours).alias("first_landing_hours"),
+            F.max(hours).alias("last_landing_hours"),
+            F.count_if(hours > F.lit(48.0)).alias("late_rows"),
+        ).select(F.lit(dataset.raw_name).alias("dataset"), "*")
+        out = delays if out is None else out.unionByName(delays)
+    return out
+
+
 def table_profile(spark: SparkSession, raw_root: str) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of the numeric lap columns."""
     return quality.numeric_profile(read_raw(spark, raw_root, LAP_TIMES), ["lap", "position", "milliseconds"])

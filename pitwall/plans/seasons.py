@@ -54,14 +54,16 @@ def totals(race_results_rows: DataFrame, season: int) -> DataFrame:
     )
 
 
-def standings_by_round(race_results_rows: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Driver standings as they stood after every round of each season.
-
-    ``rounds`` maps ``race_id`` to ``round``.  A driver appears at every round
-    of the season from their first scored row on; cumulative sums run over
-    the rounds of their season in order.
+def standings_by_round(race_results_rows: DataFrame, rounds: DataFrame,
+                       who: tuple[str, ...] = ("driver_name", "driver_nationality")) -> DataFrame:
+    """Standings as they stood after every round of each season, per driver
+    (name and nationality) or, with ``who=("team",)``, per team name.
+
+    ``rounds`` maps ``race_id`` to ``round``.  An entrant appears at every
+    round of the season from its first scored row on; cumulative sums run
+    over the rounds of its season in order.
     """
-    who = ["driver_name", "driver_nationality"]
+    who = list(who)
     rows = race_results_rows.join(rounds, "race_id").filter(F.col("round").isNotNull())
     per_round = rows.groupBy("race_year", "round", *who).agg(
         _points().alias("points"),
@@ -75,14 +77,11 @@ def standings_by_round(race_results_rows: DataFrame, rounds: DataFrame) -> DataF
     ).drop("__year", "first_round")
     p = per_round.alias("p")
     g = grid.alias("g")
-    match = (
-        (F.col("g.race_year") == F.col("p.race_year"))
-        & (F.col("g.round") == F.col("p.round"))
-        & F.col("g.driver_name").eqNullSafe(F.col("p.driver_name"))
-        & F.col("g.driver_nationality").eqNullSafe(F.col("p.driver_nationality"))
-    )
+    match = (F.col("g.race_year") == F.col("p.race_year")) & (F.col("g.round") == F.col("p.round"))
+    for column in who:
+        match = match & F.col(f"g.{column}").eqNullSafe(F.col(f"p.{column}"))
     filled = g.join(p, match, "left").select(
-        "g.race_year", "g.round", "g.driver_name", "g.driver_nationality", "p.points", "p.wins"
+        "g.race_year", "g.round", *[f"g.{c}" for c in who], "p.points", "p.wins"
     )
     to_date = Window.partitionBy("race_year", *who).orderBy("round").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -113,16 +112,27 @@ def season_totals(spark: SparkSession, raw_root: str, season: int = 2020) -> Dat
     return totals(race_results_after(spark, raw_root), season)
 
 
-def standings_after_each_round(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP) -> DataFrame:
-    """Driver standings after every round of every season."""
-    races = (
+def _rounds(spark: SparkSession, raw_root: str, file_date: str) -> DataFrame:
+    return (
         read_raw(spark, raw_root, RACES)
         .filter(F.col("file_date") == F.lit(file_date))
         .drop("landed_at")
         .distinct()
         .select(F.col("raceId").alias("race_id"), "round")
     )
-    return standings_by_round(race_results_after(spark, raw_root, file_date), races)
+
+
+def standings_after_each_round(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP) -> DataFrame:
+    """Driver standings after every round of every season."""
+    return standings_by_round(race_results_after(spark, raw_root, file_date), _rounds(spark, raw_root, file_date))
+
+
+def team_standings_after_each_round(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP) -> DataFrame:
+    """Team standings (by team name, every car counting) after every round of
+    every season."""
+    return standings_by_round(
+        race_results_after(spark, raw_root, file_date), _rounds(spark, raw_root, file_date), ("team",)
+    )
 
 
 def _house(spark: SparkSession, raw_root: str) -> Lakehouse:
