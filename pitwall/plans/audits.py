@@ -23,7 +23,7 @@ from pitwall.datasets import (
 )
 from pitwall.operators import quality
 from pitwall.session import new_workspace
-from pitwall.sources.raw import read_raw
+from pitwall.sources.raw import drops_up_to, read_raw
 
 
 def duplicate_result_keys(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -148,10 +148,14 @@ def split_results(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def quarantine_bad_results(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Write raw results that cannot be keyed or whose position fields
-    disagree to a quarantine table, with the reason, and read it back."""
-    _, bad = split_results(read_raw(spark, raw_root, RESULTS))
-    path = f"{new_workspace(spark, 'quarantine')}/results"
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.schema(bad.schema).parquet(path)
+def quarantine_bad_results(spark: SparkSession, raw_root) -> DataFrame:
+    """Load every drop of results with validation on: rows that cannot be
+    keyed or whose position fields disagree go to the quarantine table with
+    the reason, and only good rows reach the results table.  Returns the
+    quarantine table."""
+    from pitwall.plans.weekly import Lakehouse
+
+    house = Lakehouse(spark, raw_root, new_workspace(spark, "quarantine"), quarantine=True)
+    for i, file_date in enumerate(drops_up_to(spark, raw_root)):
+        house.load(RESULTS, file_date, fresh=(i == 0))
+    return house.quarantined()

@@ -34,6 +34,7 @@ from pitwall.datasets import (
 from pitwall.functions.columns import drop_time
 from pitwall.operators.merge import merge_columns, upsert_all
 from pitwall.plans import derived
+from pitwall.plans.audits import split_results
 from pitwall.plans.ingest import fact_batch, shape_drop
 from pitwall.session import new_workspace
 from pitwall.sources.raw import drops_up_to, read_drop
@@ -96,6 +97,7 @@ class Lakehouse:
         data_source: str = "",
         circuit_id_below: int | None = derived.CIRCUIT_ID_LIMIT,
         tenth_place_points: int = 0,
+        quarantine: bool = False,
     ):
         self.spark = spark
         self.raw_root = raw_root
@@ -103,6 +105,7 @@ class Lakehouse:
         self.data_source = data_source
         self.circuit_id_below = circuit_id_below
         self.tenth_place_points = tenth_place_points
+        self.quarantine = quarantine
 
     # -- processed layer -------------------------------------------------
     def load(self, dataset: Dataset, file_date: str, fresh: bool = False) -> bool:
@@ -110,6 +113,8 @@ class Lakehouse:
         upsert on their keys.  A drop without rows changes nothing (unless
         ``fresh``, which starts the table over).  Returns whether it had rows."""
         raw = read_drop(self.spark, self.raw_root, dataset, file_date)
+        if dataset is RESULTS and self.quarantine:
+            raw = self._set_aside_bad_results(raw, file_date)
         # A fact batch without rows touches no partition, so only a dimension
         # needs the probe: replacing it with an empty drop would wipe it.
         has_rows = dataset.is_fact or fresh or not raw.isEmpty()
@@ -125,6 +130,28 @@ class Lakehouse:
             self.store.upsert(dataset.name, fact_batch(dataset, shaped), lambda t, s: upsert_all(t, s, keys))
         return has_rows
 
+    def _set_aside_bad_results(self, raw: DataFrame, file_date: str) -> DataFrame:
+        """Store the drop's unloadable results in the quarantine table (its
+        partition for this drop is replaced, so a re-run adds nothing) and
+        return the good rows."""
+        good, bad = split_results(raw)
+        (
+            bad.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_date")
+            .parquet(self.quarantine_path)
+        )
+        return good
+
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.store.root}/quarantine/results"
+
+    def quarantined(self) -> DataFrame:
+        """Raw results set aside by the loads, with the reason."""
+        schema = T.StructType(list(RESULTS.raw_schema.fields) + [T.StructField("reason", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.quarantine_path).select(*schema.fieldNames())
+
     def ingest(self, file_date: str, fresh: bool = False, datasets: Iterable[Dataset] = ALL_DATASETS) -> None:
         """Run the loaders for one drop, dimensions first."""
         for dataset in datasets:

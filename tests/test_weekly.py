@@ -123,3 +123,17 @@ def test_every_dataset_loads_from_every_drop(spark, small_dir):
     counts = {r.table_name: r.row_count for r in weekly.ingest_batch(spark, small_dir).collect()}
     assert set(counts) == {d.name for d in ALL_DATASETS}
     assert all(v > 0 for v in counts.values())
+
+
+def test_quarantine_keeps_bad_results_out_of_the_results_table(spark, small_dir):
+    from pitwall.plans.audits import split_results
+    from pitwall.sources.raw import read_raw
+
+    house = weekly.Lakehouse(spark, small_dir, new_workspace(spark, "test"), quarantine=True)
+    for i, d in enumerate(drops_up_to(spark, small_dir)):
+        house.load(RESULTS, d, fresh=(i == 0))
+    bad = house.quarantined()
+    _, expected_bad = split_results(read_raw(spark, small_dir, RESULTS))
+    assert same_bag(bad, expected_bad)
+    stored = house.store.read("results")
+    assert stored.filter("result_id IS NULL OR race_id IS NULL OR driver_id IS NULL OR points IS NULL").count() == 0
