@@ -108,7 +108,8 @@ class Lakehouse:
         self.quarantine = quarantine
 
     # -- processed layer -------------------------------------------------
-    def load(self, dataset: Dataset, file_date: str, fresh: bool = False) -> bool:
+    def load(self, dataset: Dataset, file_date: str, fresh: bool = False,
+             has_rows: bool | None = None) -> bool:
         """Load one drop of one dataset.  Dimensions replace their table; facts
         upsert on their keys.  A drop without rows changes nothing (unless
         ``fresh``, which starts the table over).  Returns whether it had rows."""
@@ -117,7 +118,10 @@ class Lakehouse:
             raw = self._set_aside_bad_results(raw, file_date)
         # A fact batch without rows touches no partition, so only a dimension
         # needs the probe: replacing it with an empty drop would wipe it.
-        has_rows = dataset.is_fact or fresh or not raw.isEmpty()
+        if dataset.is_fact or fresh:
+            has_rows = True
+        elif has_rows is None:
+            has_rows = not raw.isEmpty()
         if not has_rows:
             return False
         shaped = shape_drop(dataset, raw, self.data_source, drop_time(file_date))
@@ -152,10 +156,27 @@ class Lakehouse:
         schema = T.StructType(list(RESULTS.raw_schema.fields) + [T.StructField("reason", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.quarantine_path).select(*schema.fieldNames())
 
+    def _dimensions_with_rows(self, datasets: Sequence[Dataset], file_date: str) -> set[str]:
+        """Names of the dimensions whose drop has rows, found in one small job
+        (at most one row per dimension reaches the Spark driver)."""
+        probes = [
+            read_drop(self.spark, self.raw_root, d, file_date).limit(1).select(F.lit(d.name).alias("name"))
+            for d in datasets
+            if not d.is_fact
+        ]
+        if not probes:
+            return set()
+        union = probes[0]
+        for probe in probes[1:]:
+            union = union.unionByName(probe)
+        return {r.name for r in union.collect()}
+
     def ingest(self, file_date: str, fresh: bool = False, datasets: Iterable[Dataset] = ALL_DATASETS) -> None:
         """Run the loaders for one drop, dimensions first."""
+        datasets = list(datasets)
+        present = set() if fresh else self._dimensions_with_rows(datasets, file_date)
         for dataset in datasets:
-            self.load(dataset, file_date, fresh)
+            self.load(dataset, file_date, fresh, has_rows=dataset.name in present)
 
     # -- presentation layer ----------------------------------------------
     def _dimension(self, dataset: Dataset) -> DataFrame:
@@ -245,8 +266,9 @@ def _open(spark: SparkSession, raw_root: str, data_source: str = "") -> Lakehous
     return Lakehouse(spark, raw_root, new_workspace(spark, "lakehouse"), data_source)
 
 
-def _replay(house: Lakehouse, last_drop: str, step) -> None:
-    for i, file_date in enumerate(drops_up_to(house.spark, house.raw_root, last_drop)):
+def _replay(house: Lakehouse, last_drop: str, step, datasets: Sequence[Dataset] = ALL_DATASETS) -> None:
+    drops = drops_up_to(house.spark, house.raw_root, last_drop, datasets)
+    for i, file_date in enumerate(drops):
         step(file_date, i == 0)
 
 
@@ -283,7 +305,7 @@ def load_fact(spark: SparkSession, raw_root: str, name: str, last_drop: str = LA
     """Upsert every drop up to ``last_drop`` into a fresh fact table and read it back."""
     house = _open(spark, raw_root, data_source)
     dataset = BY_NAME[name]
-    _replay(house, last_drop, lambda d, first: house.load(dataset, d, fresh=first))
+    _replay(house, last_drop, lambda d, first: house.load(dataset, d, fresh=first), [dataset])
     return house.store.read(name)
 
 
@@ -331,7 +353,7 @@ def _presentation_house(spark: SparkSession, raw_root: str, last_drop: str, with
         if with_calculated:
             house.refresh_calculated(file_date, first)
 
-    _replay(house, last_drop, step)
+    _replay(house, last_drop, step, _RESULTS_AND_DIMENSIONS)
     return house
 
 

@@ -11,6 +11,8 @@ tables, or a source object with a ``read(spark, dataset)`` method such as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,12 @@ def read_drop(spark: SparkSession, root: str, dataset: Dataset, file_date: str)
     return read_raw(spark, root, dataset).filter(F.col("file_date") == F.lit(file_date))
 
 
-def drops_up_to(spark: SparkSession, root: str, last_drop: str | None = None) -> list[str]:
-    """Drop dates present in any raw dataset, in date order, up to ``last_drop``.
-
-    The result is one short string per weekly drop, not data rows.
-    """
+def drops_up_to(spark: SparkSession, root, last_drop: str | None = None,
+                datasets: Sequence[Dataset] = ALL_DATASETS) -> list[str]:
+    """Drop dates present in any of ``datasets``, in date order, up to
+    ``last_drop``.  The result is one short string per weekly drop."""
     dates = None
-    for dataset in ALL_DATASETS:
+    for dataset in datasets:
         part = read_raw(spark, root, dataset).select("file_date")
         dates = part if dates is None else dates.unionByName(part)
     if last_drop is not None:
