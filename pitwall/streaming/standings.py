@@ -86,22 +86,25 @@ class StandingsStream:
 
     def _landed_drops(self) -> tuple[list[str], int | None]:
         """Drop dates seen so far, and the landing time (Unix seconds) every
-        stream has reached."""
-        drops = None
-        reached = None
+        stream has reached, from one grouped query over the bronze tables
+        (one short row per stream reaches the Spark driver)."""
+        union = None
         for dataset in STREAMED:
-            rows = self.bronze.read(self.spark, dataset)
-            summary = rows.agg(F.max(F.unix_seconds("landed_at")).alias("latest")).first()
-            if summary.latest is None:
-                reached = None
-                drops = None
-                break
-            reached = summary.latest if reached is None else min(reached, summary.latest)
-            part = rows.select("file_date").distinct()
-            drops = part if drops is None else drops.unionByName(part)
-        if drops is None:
+            part = self.bronze.read(self.spark, dataset).select(
+                F.lit(dataset.raw_name).alias("dataset"), "file_date",
+                F.unix_seconds("landed_at").alias("landed"),
+            )
+            union = part if union is None else union.unionByName(part)
+        summary = union.groupBy("dataset").agg(
+            F.max("landed").alias("latest"), F.collect_set("file_date").alias("drops")
+        ).collect()
+        if not summary:
             return [], None
-        return sorted(r.file_date for r in drops.distinct().collect() if r.file_date), reached
+        drops = sorted({d for row in summary for d in row.drops if d})
+        reached = None
+        if len(summary) == len(STREAMED) and all(r.latest is not None for r in summary):
+            reached = min(r.latest for r in summary)
+        return drops, reached
 
     def advance(self, final: bool = False) -> list[str]:
         """Process, in date order, every complete drop not yet processed."""
