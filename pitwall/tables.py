@@ -112,13 +112,20 @@ class Store:
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (created if absent)."""
+        self._write(name, df, "overwrite")
+
+    def create(self, name: str, df: DataFrame) -> None:
+        """Create the table from ``df``; fails if it already exists."""
+        self._write(name, df, "errorifexists")
+
+    def _write(self, name: str, df: DataFrame, mode: str) -> None:
         spec = self.specs[name]
         rows = self._with_partition(spec, df)
         if spec.partition_column:
-            writer = by_partition(rows, spec.partition_column).write.mode("overwrite")
+            writer = by_partition(rows, spec.partition_column).write.mode(mode)
             writer = writer.partitionBy(spec.partition_column)
         else:
-            writer = rows.write.mode("overwrite")
+            writer = rows.write.mode(mode)
         writer.parquet(self.path(name))
         self._known.add(name)
 
@@ -141,7 +148,7 @@ class Store:
         staged = self._with_partition(spec, source)
         if not self.exists(name):
             merged = merge(None, staged.drop(spec.partition_column) if spec.helper_partition else staged)
-            self.replace(name, merged)
+            self.create(name, merged)
             return
         part = spec.partition_column
         stored = self._read_stored(name)

@@ -152,3 +152,19 @@ def test_numeric_profile_uses_sample_deviation(spark):
     r = quality.numeric_profile(df, ["lap"]).collect()[0]
     assert (r["count"], r["mean"], r["min"], r["max"]) == (2, 2.0, 1.0, 3.0)
     assert abs(r["stddev"] - 2 ** 0.5) < 1e-9
+
+
+def test_store_creates_once_and_upserts_after(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from pitwall.tables import Store, TableSpec
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
+    store = Store(spark, str(tmp_path), [TableSpec("t", "demo", schema)])
+    first = spark.createDataFrame([(1, "a")], schema)
+    store.upsert("t", first, lambda t, s: s if t is None else upsert_all(t, s, ["id"]))
+    with pytest.raises(Exception):
+        store.create("t", first)
+    store.upsert("t", spark.createDataFrame([(1, "b"), (2, "c")], schema),
+                 lambda t, s: s if t is None else upsert_all(t, s, ["id"]))
+    assert rows(store.read("t"), "id", "v") == [(1, "b"), (2, "c")]
