@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.llm.textblocks import Block, add_columns
 
@@ -168,6 +169,20 @@ def encode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     return add_columns(docs, ids, "token_ids array<int>", text)
 
 
+def decode(encoded: DataFrame, path: str) -> DataFrame:
+    """``encoded`` with the column ``text`` that its ``token_ids`` stand for (null ids: empty)."""
+    kept = [c for c in encoded.columns if c.lower() != "text"]
+    schema = encoded.select(kept).withColumn("text", F.lit("")).schema
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocab = vocabulary(path)
+        for batch in batches:
+            found = [vocab.decode(ids.as_py() or []).decode() for ids in batch.column("token_ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=schema.names)
+
+    return encoded.select(kept).mapInArrow(texts, schema)
+
+
 def decoded_digests(encoded: DataFrame, path: str) -> DataFrame:
     """Per document, the number of ids and SHA-256 digests of the ids and of the text they give.
 

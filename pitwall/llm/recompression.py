@@ -15,10 +15,11 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.llm.components import Scratch
 from pitwall.llm.repeats import Symbols, Windows, keyed, removed_items, repeated_ranges, with_ranges
-from pitwall.llm.textblocks import Block, Sequence, Words, add_columns, mix, owners, sums
+from pitwall.llm.textblocks import Block, Sequence, Words, add_columns, covered, mix, owners, sums
 
 LENGTH = 50
 #: The most words that a symbol may stand for after each round.
@@ -27,7 +28,7 @@ ROUNDS = (2, 4)
 EDGE = 2 * sum(ROUNDS)
 
 
-def merge_runs(names: np.ndarray, start: np.ndarray, text: np.ndarray, size: np.ndarray, most: int) -> np.ndarray:
+def merge_runs(names: np.ndarray, text: np.ndarray, size: np.ndarray, most: int) -> np.ndarray:
     """Name runs of one symbol that stand for ``most`` words at most; returns which symbols stay."""
     same = (names[1:] == names[:-1]) & (text[1:] == text[:-1])
     heads = np.flatnonzero(np.concatenate([[True], ~same]))
@@ -60,7 +61,7 @@ def word_symbols(block: Block) -> Symbols:
     text, size = owners(words.first), np.ones(len(words), dtype=np.int64)
     for turn, most in enumerate(ROUNDS):
         if len(names):
-            stays = merge_runs(names, start, text, size, most)
+            stays = merge_runs(names, text, size, most)
             names, start, text, size = (x[stays] for x in (names, start, text, size))
             stays = merge_pairs(names, text, size, most, turn)
             names, start, text, size = (x[stays] for x in (names, start, text, size))
@@ -97,6 +98,25 @@ def kept_words(block: Block) -> tuple[Words, np.ndarray, list[bytes]]:
     return words, gone, texts
 
 
+def rest_of_texts(block: Block) -> list[pa.Array]:
+    """The texts without the covered words and the white space behind them; null stays null."""
+    words = Words(block)
+    at = np.flatnonzero(removed_items(block, words.first))
+    last = words.first[1:][owners(words.first)[at]] == at + 1
+    after = np.where(last, words.end[at], words.start[np.minimum(at + 1, len(words) - 1)])
+    kept = ~covered(len(block.data), words.start[at], after)
+    ends = np.concatenate([[0], np.cumsum(kept)])[block.offsets]
+    data = block.data[kept].tobytes()
+    texts = [data[a:b].decode() for a, b in zip(ends, ends[1:])]
+    return [pa.array(texts, pa.string(), mask=block.column("text").is_null().to_numpy(zero_copy_only=False))]
+
+
+def cut_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with the passages cut from ``text`` that ``find_repeated_passages`` finds."""
+    cut = add_columns(find_repeated_passages(docs, length), rest_of_texts, "rest string")
+    return cut.withColumn("text", F.col("rest")).select(docs.columns)
+
+
 def kept_digests(block: Block) -> list[pa.Array]:
     words, gone, texts = kept_words(block)
     counts = [words.counts, sums(gone, words.first)]

@@ -17,7 +17,6 @@ shares is combined before it travels and never gathers in one task.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import Scratch
-from pitwall.llm.textblocks import Block, Sequence, add_columns, covered, owners, sums, whole_windows
+from pitwall.llm.textblocks import Block, Sequence, add_columns, covered, whole_windows
 
 #: Rows without an id count as later than all others.
 NO_ID = 2**63 - 1
@@ -38,11 +37,19 @@ PLACE_BITS = np.uint64(28)
 
 @dataclass
 class Symbols:
-    """What windows are made of: the items of a block's texts and how they rank as anchors."""
+    """What windows are made of: the items of a block's texts and how they rank as anchors.
+
+    With ``salt``, one value for each text, only texts with equal values have equal windows.
+    """
 
     items: Sequence
     first: np.ndarray
     ranks: np.ndarray
+    salt: np.ndarray | None = None
+
+    def digests(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        found = self.items.hash(start, end)
+        return found if self.salt is None else found ^ self.salt[text]
 
 
 @dataclass(frozen=True)
@@ -94,8 +101,8 @@ def describe_runs(block: Block, windows: Windows) -> list[pa.Array]:
     text = np.searchsorted(symbols.first, low, side="right") - 1
     counts = np.bincount(text, minlength=len(block))
     core = anchor - windows.margin
-    cores = symbols.items.hash(core, core + windows.length - windows.zone + 1)
-    hulls = symbols.items.hash(low, high + windows.length)
+    cores = symbols.digests(text, core, core + windows.length - windows.zone + 1)
+    hulls = symbols.digests(text, low, high + windows.length)
     return [
         lists((low - symbols.first[text]).astype(np.int32), counts),
         lists((high - low + 1).astype(np.int32), counts),
@@ -112,8 +119,9 @@ def describe_windows(block: Block, windows: Windows) -> list[pa.Array]:
     low, n = (block.column(c).flatten().to_numpy().astype(np.int64) for c in ("low", "n"))
     place = np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
     start = place + np.repeat(symbols.first[text], n)
-    digests = symbols.items.hash(start, start + windows.length)
-    counts = np.bincount(np.repeat(text, n), minlength=len(block))
+    text = np.repeat(text, n)
+    digests = symbols.digests(text, start, start + windows.length)
+    counts = np.bincount(text, minlength=len(block))
     return [lists(place.astype(np.int32), counts), lists(digests.view(np.int64), counts)]
 
 
