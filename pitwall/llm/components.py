@@ -24,6 +24,11 @@ class Scratch:
         df.write.parquet(f"{self.path}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
+    def drop(self, name: str) -> None:
+        """Delete a table that this run stored and needs no more."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def connected_components(links: DataFrame, scratch: Scratch, label: str) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); a component is named by its smallest id.
@@ -44,6 +49,7 @@ def connected_components(links: DataFrame, scratch: Scratch, label: str) -> Data
         turn += 1
         stars = smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
         stars = scratch.store(stars, f"{label}-{turn}")
+        scratch.drop(f"{label}-{turn - 1}")
         before, state = state, stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             break

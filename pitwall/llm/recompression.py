@@ -84,7 +84,7 @@ def find_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "repeated-passages")
     rows = keyed(docs.drop("low", "high", "doc", "mark"))
     ranges = repeated_ranges(rows.select("doc", "mark", "text"), word_windows(length), scratch, earlier=True)
-    return with_ranges(rows, scratch.store(ranges.distinct(), "ranges")).drop("doc", "mark")
+    return with_ranges(rows, ranges).drop("doc", "mark")
 
 
 def kept_words(block: Block) -> tuple[Words, np.ndarray, list[bytes]]:

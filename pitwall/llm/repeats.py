@@ -9,7 +9,8 @@ the runs down, each with digests of longer text than the one before:
 1. the *core*, the text that all windows of a run share; most occur once, and
    then none of the run's windows is repeated;
 2. the *hull*, all text of the run; if it occurs again, so do all its windows;
-3. the single windows of the few runs left, mostly where a repeat begins or ends.
+3. the runs left, mostly where a repeat begins or ends, are cut into pieces with
+   longer cores and shorter hulls, down to single windows.
 
 Every pass counts digests by grouping, so text that a large part of the corpus
 shares is combined before it travels and never gathers in one task.
@@ -17,6 +18,7 @@ shares is combined before it travels and never gathers in one task.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -54,12 +56,16 @@ class Symbols:
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` items; anchors are the lowest-ranked of ``zone`` items from ``margin`` on."""
+    """Windows of ``length`` items; anchors are the lowest-ranked of ``zone`` items from ``margin`` on.
+
+    ``pieces`` are the numbers of windows that runs are cut into, ending with 1.
+    """
 
     length: int
     margin: int
     zone: int
     symbols: Callable[[Block], Symbols]
+    pieces: tuple[int, ...] = (1,)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -94,41 +100,75 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def describe(
+    symbols: Symbols, windows: Windows, text: np.ndarray, low: np.ndarray, high: np.ndarray, anchor: np.ndarray, size: int
+) -> list[pa.Array]:
+    """Per text, stretches of neighbouring windows: first window, number, anchor, digests of core and hull.
+
+    Stretches are cut where a window's distance to the anchor is a multiple of
+    ``size``, so the cores of equal windows are equal whatever surrounds them.
+    """
+    far = anchor - low - windows.margin
+    pieces = far // size - (anchor - high - windows.margin) // size + 1
+    of = np.repeat(np.arange(len(low)), pieces)
+    step = far[of] // size - (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    text, anchor = text[of], anchor[of]
+    zero = anchor - windows.margin
+    first, last = zero - (step + 1) * size + 1, zero - step * size
+    last_of_zone = np.maximum(first, zero - windows.zone + 1)
+    cores = symbols.digests(text, last, last_of_zone + windows.length)
+    low, high = np.maximum(first, low[of]), np.minimum(last, high[of])
+    hulls = symbols.digests(text, low, high + windows.length)
+    counts = np.bincount(text, minlength=len(symbols.first) - 1)
+    start = symbols.first[text]
+    columns = [(low - start).astype(np.int32), (high - low + 1).astype(np.int32), (anchor - start).astype(np.int32)]
+    return [lists(values, counts) for values in (*columns, cores.view(np.int64), hulls.view(np.int64))]
+
+
 def describe_runs(block: Block, windows: Windows) -> list[pa.Array]:
-    """Per text, its runs: first window, number of windows, digests of core and hull."""
     symbols = windows.symbols(block)
     low, high, anchor = find_runs(symbols, windows)
     text = np.searchsorted(symbols.first, low, side="right") - 1
-    counts = np.bincount(text, minlength=len(block))
-    core = anchor - windows.margin
-    cores = symbols.digests(text, core, core + windows.length - windows.zone + 1)
-    hulls = symbols.digests(text, low, high + windows.length)
-    return [
-        lists((low - symbols.first[text]).astype(np.int32), counts),
-        lists((high - low + 1).astype(np.int32), counts),
-        lists(cores.view(np.int64), counts),
-        lists(hulls.view(np.int64), counts),
-    ]
+    return describe(symbols, windows, text, low, high, anchor, windows.zone)
 
 
-def describe_windows(block: Block, windows: Windows) -> list[pa.Array]:
-    """Per text, the single windows of the runs listed in the columns ``low`` and ``n``."""
+def describe_pieces(block: Block, windows: Windows, size: int) -> list[pa.Array]:
+    """Cut the stretches in the columns ``in_low``, ``in_n`` and ``in_anchor`` into pieces."""
     symbols = windows.symbols(block)
-    per_text = np.diff(block.column("low").offsets.to_numpy())
-    text = np.repeat(np.arange(len(block)), per_text)
-    low, n = (block.column(c).flatten().to_numpy().astype(np.int64) for c in ("low", "n"))
-    place = np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
-    start = place + np.repeat(symbols.first[text], n)
-    text = np.repeat(text, n)
-    digests = symbols.digests(text, start, start + windows.length)
-    counts = np.bincount(text, minlength=len(block))
-    return [lists(place.astype(np.int32), counts), lists(digests.view(np.int64), counts)]
+    text = np.repeat(np.arange(len(block)), np.diff(block.column("in_low").offsets.to_numpy()))
+    low, n, anchor = (block.column(f"in_{c}").flatten().to_numpy().astype(np.int64) for c in ("low", "n", "anchor"))
+    low, anchor = low + symbols.first[text], anchor + symbols.first[text]
+    return describe(symbols, windows, text, low, low + n - 1, anchor, size)
+
+
+STRETCH = ("low", "n", "anchor", "core", "hull")
+FIELDS = "low array<int>, n array<int>, anchor array<int>, core array<long>, hull array<long>"
 
 
-def exploded(df: DataFrame, *names: str) -> DataFrame:
-    """One row per entry of parallel arrays."""
-    rows = df.select("doc", "mark", F.explode(F.arrays_zip(*names)).alias("x"))
-    return rows.select("doc", "mark", *(F.col(f"x.{n}").alias(n) for n in names))
+def exploded(df: DataFrame) -> DataFrame:
+    """One row per stretch."""
+    rows = df.select("doc", "mark", F.explode(F.arrays_zip(*STRETCH)).alias("x"))
+    return rows.select("doc", "mark", *(F.col(f"x.{n}").alias(n) for n in STRETCH))
+
+
+def judge(stretches: DataFrame, scratch: Scratch, label: str, earlier: bool) -> DataFrame:
+    """The stretches that are repeated (``again``) or have to be cut further (``stands``)."""
+    stretches = scratch.store(stretches, f"{label}-all")
+    cores = stretches.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
+    shared = scratch.store(stretches.join(cores, "core"), f"{label}-shared")
+    scratch.drop(f"{label}-all")
+    hulls = shared.groupBy("core", "hull").agg(F.min("doc").alias("lowest"), F.count("*").alias("times"))
+    hulls = scratch.store(hulls, f"{label}-hulls")
+    several = hulls.groupBy("core").agg(F.count("*").alias("n_hulls")).where("n_hulls > 1")
+    known = shared.join(hulls, ["core", "hull"]).join(several.select("core", F.lit(True).alias("open")), "core", "left")
+    again = F.col("doc") > F.col("lowest") if earlier else F.col("times") > 1
+    # One text stands for all that share a hull; its windows are compared with other hulls.
+    stands = (F.col("doc") == F.col("lowest")) & F.coalesce("open", F.lit(False))
+    known = known.select("doc", "mark", "low", "n", "anchor", again.alias("again"), stands.alias("stands"))
+    judged = scratch.store(known.where("again OR stands"), f"{label}-judged")
+    scratch.drop(f"{label}-shared")
+    scratch.drop(f"{label}-hulls")
+    return judged
 
 
 def repeated_ranges(docs: DataFrame, windows: Windows, scratch: Scratch, earlier: bool) -> DataFrame:
@@ -138,33 +178,17 @@ def repeated_ranges(docs: DataFrame, windows: Windows, scratch: Scratch, earlier
     equal ids apart) and ``text``.  With ``earlier``, a window counts as repeated
     if a smaller ``doc`` has it, otherwise if it starts anywhere else.
     """
-    found = add_columns(docs, lambda b: describe_runs(b, windows), "low array<int>, n array<int>, core array<long>, hull array<long>")
-    runs = scratch.store(exploded(found.drop("text"), "low", "n", "core", "hull"), "runs")
-
-    cores = runs.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
-    shared = scratch.store(runs.join(cores, "core"), "shared")
-    hulls = scratch.store(
-        shared.groupBy("core", "hull").agg(F.min("doc").alias("lowest"), F.count("*").alias("times")), "hulls"
-    )
-    several = hulls.groupBy("core").agg(F.count("*").alias("hulls")).where("hulls > 1").select("core", F.lit(True).alias("open"))
-    known = shared.join(hulls, ["core", "hull"]).join(several, "core", "left")
-    again = F.col("doc") > F.col("lowest") if earlier else F.col("times") > 1
-    # One text stands for all that share a hull; its windows are compared with other hulls.
-    stands = (F.col("doc") == F.col("lowest")) & F.coalesce("open", F.lit(False))
-    known = known.select("doc", "mark", "low", "n", again.alias("again"), stands.alias("stands"))
-    judged = scratch.store(known.where("again OR stands"), "judged")
-    whole = judged.where("again").select("doc", "mark", "low", (F.col("low") + F.col("n") - 1 + windows.length).alias("high"))
-
-    left = judged.where("stands").groupBy("doc", "mark").agg(F.collect_list(F.struct("low", "n")).alias("runs"))
-    left = left.select("doc", "mark", F.col("runs.low").alias("low"), F.col("runs.n").alias("n"))
-    texts = docs.join(left, ["doc", "mark"]).dropDuplicates(["doc", "mark"]) if earlier else docs.join(left, ["doc", "mark"])
-    single = add_columns(texts, lambda b: describe_windows(b, windows), "place array<int>, digest array<long>")
-    singles = scratch.store(exploded(single.drop("text", "low", "n"), "place", "digest"), "windows")
-    seen = singles.groupBy("digest").agg(F.min("doc").alias("lowest"), F.count("*").alias("times")).where("times > 1")
-    again = F.col("doc") > F.col("lowest") if earlier else F.lit(True)
-    parts = singles.join(seen, "digest").where(again)
-    parts = parts.select("doc", "mark", F.col("place").alias("low"), (F.col("place") + windows.length).alias("high"))
-    return whole.unionByName(parts)
+    runs = add_columns(docs, lambda block: describe_runs(block, windows), FIELDS)
+    judged = [judge(exploded(runs), scratch, "runs", earlier)]
+    for size in windows.pieces:
+        left = judged[-1].where("stands").groupBy("doc", "mark").agg(F.collect_set(F.struct("low", "n", "anchor")).alias("x"))
+        left = left.select("doc", "mark", *(F.col(f"x.{c}").alias(f"in_{c}") for c in ("low", "n", "anchor")))
+        texts = docs.join(left, ["doc", "mark"])
+        cut = add_columns(texts, lambda block, size=size: describe_pieces(block, windows, size), FIELDS)
+        judged.append(judge(exploded(cut), scratch, f"pieces-{size}", earlier))
+    end = F.col("low") + F.col("n") - 1 + windows.length
+    found = [part.where("again").select("doc", "mark", "low", end.alias("high")) for part in judged]
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from pitwall.llm.textblocks import Block, add_columns, sums
 LENGTH = 200
 #: Bytes that rank a position; they lie within the text all windows of a run share.
 RANKED_BYTES = 16
+#: Windows that runs are cut into after the first pass, and at the end.
+PIECES = (12, 1)
 
 
 def byte_symbols(block: Block) -> Symbols:
@@ -35,7 +37,7 @@ def byte_symbols(block: Block) -> Symbols:
 def byte_windows(length: int) -> Windows:
     """The first digit is two fifths of the length, at the windows' common middle."""
     zone = max(1, min(length - RANKED_BYTES, length * 3 // 5))
-    return Windows(length, (length - zone) // 4, zone, byte_symbols)
+    return Windows(length, (length - zone) // 4, zone, byte_symbols, PIECES)
 
 
 def find_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -47,7 +49,7 @@ def find_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "repeated-bytes")
     rows = keyed(docs.drop("low", "high", "doc", "mark"))
     ranges = repeated_ranges(rows.select("doc", "mark", "text"), byte_windows(length), scratch, earlier=False)
-    return with_ranges(rows, scratch.store(ranges.distinct(), "ranges")).drop("doc", "mark")
+    return with_ranges(rows, ranges).drop("doc", "mark")
 
 
 def kept_digests(block: Block) -> list[pa.Array]:
