@@ -193,10 +193,12 @@ class RowHistory:
     def purge(self, retain_hours: float, now: dt.datetime) -> None:
         """Drop expired row versions and keep the cutoff, so that later reads
         of older points fail instead of returning a partial table."""
+        cutoff = self.spark.createDataFrame([(now - dt.timedelta(hours=retain_hours),)], CUTOFF)
+        # A later purge may retain more, but what an earlier one removed stays gone.
+        latest = self.cutoff().unionByName(cutoff).agg(F.max("cutoff").alias("cutoff")).checkpoint(eager=True)
+        latest.write.mode("overwrite").parquet(f"{self.path}/cutoff")
         kept = purge(self._part("closed", self.schema), retain_hours, now).checkpoint(eager=True)
         kept.write.mode("overwrite").parquet(f"{self.path}/closed")
-        cutoff = now - dt.timedelta(hours=retain_hours)
-        self.spark.createDataFrame([(cutoff,)], CUTOFF).write.mode("overwrite").parquet(f"{self.path}/cutoff")
 
     def _check_point(self, condition_ok: DataFrame, message: str) -> None:
         if condition_ok.isEmpty():

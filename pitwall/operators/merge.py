@@ -89,6 +89,12 @@ def upsert_all(
     return kept.unionByName(source.select(*columns))
 
 
+def without_reload(target: DataFrame, keys: Sequence[str], loaded: Column) -> DataFrame:
+    """``target`` without the rows that loading a drop again inserts again: those the
+    drop stored (``loaded``) with a NULL key part, which no merge can match."""
+    return target.filter(all_not_null(keys) | ~F.coalesce(loaded, F.lit(False)))
+
+
 def merge_columns(
     target: DataFrame,
     source: DataFrame,
@@ -177,11 +183,12 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
     return df.withColumn("__pick", rank).filter(F.col("__pick") == 1).drop("__pick")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], version: str, first: bool = False) -> DataFrame:
     """Closed form of replaying upserts in ``version`` order: for each key with
-    all parts non-NULL keep the rows of its latest version; rows with a NULL
-    key part are all kept, since they never match."""
-    latest = F.max(version).over(Window.partitionBy(*keys))
+    all parts non-NULL keep the rows of its latest version (with ``first``, of
+    its earliest, as insert-only merges do); rows with a NULL key part are all
+    kept, since they never match."""
+    latest = (F.min if first else F.max)(version).over(Window.partitionBy(*keys))
     return (
         df.withColumn("__latest", latest)
         .filter(~all_not_null(keys) | (F.col(version) == F.col("__latest")))

@@ -29,12 +29,19 @@ DISTINCT_RSD = 0.01
 
 
 def season_of_races(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP) -> DataFrame:
-    """``race_id`` → ``race_year`` from the distinct race rows of one drop."""
+    """``race_id`` → ``race_year`` of one drop."""
+    return race_rows(spark, raw_root, file_date).distinct()
+
+
+def race_rows(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP) -> DataFrame:
+    """``race_id`` and ``race_year`` of every distinct race row of one drop; a race
+    that the drop describes in two ways has two rows."""
     return (
         read_raw(spark, raw_root, RACES)
         .filter(F.col("file_date") == F.lit(file_date))
-        .select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
+        .drop("landed_at")
         .distinct()
+        .select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
     )
 
 
@@ -281,65 +288,65 @@ def places_gained(results: DataFrame, seasons: DataFrame) -> DataFrame:
 
 # -- jobs over the landed raw tables -------------------------------------------
 
-def _facts(spark: SparkSession, raw_root: str, dataset) -> DataFrame:
-    return processed_facts(spark, raw_root, dataset, LAST_DROP)
+def _facts(spark: SparkSession, raw_root: str, dataset, last_drop: str = LAST_DROP) -> DataFrame:
+    return processed_facts(spark, raw_root, dataset, last_drop)
 
 
-def driver_career_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+def driver_career_summary(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Career totals per driver across results, qualifying and laps."""
     return career_summary(
-        _facts(spark, raw_root, RESULTS), _facts(spark, raw_root, QUALIFYING), _facts(spark, raw_root, LAP_TIMES)
+        _facts(spark, raw_root, RESULTS, last_drop), _facts(spark, raw_root, QUALIFYING, last_drop), _facts(spark, raw_root, LAP_TIMES, last_drop)
     )
 
 
-def teammate_head_to_head(spark: SparkSession, raw_root: str) -> DataFrame:
+def teammate_head_to_head(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """How often each pair of team-mates finished ahead of the other, per season."""
-    return head_to_head(_facts(spark, raw_root, RESULTS), season_of_races(spark, raw_root))
+    return head_to_head(_facts(spark, raw_root, RESULTS, last_drop), season_of_races(spark, raw_root, last_drop))
 
 
-def lap_time_percentiles(spark: SparkSession, raw_root: str) -> DataFrame:
+def lap_time_percentiles(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Approximate median and 90th percentile lap time per race."""
-    return lap_percentiles(_facts(spark, raw_root, LAP_TIMES))
+    return lap_percentiles(_facts(spark, raw_root, LAP_TIMES, last_drop))
 
 
-def distinct_drivers_per_season_approx(spark: SparkSession, raw_root: str) -> DataFrame:
+def distinct_drivers_per_season_approx(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Approximate number of distinct drivers per season."""
-    return drivers_per_season(_facts(spark, raw_root, RESULTS), season_of_races(spark, raw_root))
+    return drivers_per_season(_facts(spark, raw_root, RESULTS, last_drop), season_of_races(spark, raw_root, last_drop))
 
 
-def fastest_laps_per_race(spark: SparkSession, raw_root: str) -> DataFrame:
+def fastest_laps_per_race(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """The fastest lap of every race and who set it."""
-    return fastest_laps(_facts(spark, raw_root, LAP_TIMES))
+    return fastest_laps(_facts(spark, raw_root, LAP_TIMES, last_drop))
 
 
-def laps_led_per_race(spark: SparkSession, raw_root: str) -> DataFrame:
+def laps_led_per_race(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Laps led per race and driver."""
-    return laps_led(_facts(spark, raw_root, LAP_TIMES))
+    return laps_led(_facts(spark, raw_root, LAP_TIMES, last_drop))
 
 
-def overtakes_per_lap(spark: SparkSession, raw_root: str) -> DataFrame:
+def overtakes_per_lap(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Places gained and lost per race and lap."""
-    return position_changes(_facts(spark, raw_root, LAP_TIMES))
+    return position_changes(_facts(spark, raw_root, LAP_TIMES, last_drop))
 
 
-def gap_to_leader(spark: SparkSession, raw_root: str) -> DataFrame:
+def gap_to_leader(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Cumulative race time and gap to the leader after every lap."""
-    return gaps_to_leader(_facts(spark, raw_root, LAP_TIMES))
+    return gaps_to_leader(_facts(spark, raw_root, LAP_TIMES, last_drop))
 
 
-def stints_between_stops(spark: SparkSession, raw_root: str) -> DataFrame:
+def stints_between_stops(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Stints between pit stops per race and driver."""
-    return stints(_facts(spark, raw_root, LAP_TIMES), _facts(spark, raw_root, PIT_STOPS))
+    return stints(_facts(spark, raw_root, LAP_TIMES, last_drop), _facts(spark, raw_root, PIT_STOPS, last_drop))
 
 
-def pit_stop_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+def pit_stop_summary(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Pit stops, total and longest stationary time per race and driver."""
-    return pit_summary(_facts(spark, raw_root, PIT_STOPS))
+    return pit_summary(_facts(spark, raw_root, PIT_STOPS, last_drop))
 
 
-def qualifying_best_times(spark: SparkSession, raw_root: str) -> DataFrame:
+def qualifying_best_times(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Best qualifying time of each entry and its rank in the race."""
-    return qualifying_times(_facts(spark, raw_root, QUALIFYING))
+    return qualifying_times(_facts(spark, raw_root, QUALIFYING, last_drop))
 
 
 def race_summary(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP) -> DataFrame:
@@ -355,13 +362,13 @@ def race_summary(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP)
     )
     return race_summaries(
         races,
-        _facts(spark, raw_root, RESULTS),
-        _facts(spark, raw_root, QUALIFYING),
-        _facts(spark, raw_root, PIT_STOPS),
-        _facts(spark, raw_root, LAP_TIMES),
+        _facts(spark, raw_root, RESULTS, file_date),
+        _facts(spark, raw_root, QUALIFYING, file_date),
+        _facts(spark, raw_root, PIT_STOPS, file_date),
+        _facts(spark, raw_root, LAP_TIMES, file_date),
     )
 
 
-def positions_gained(spark: SparkSession, raw_root: str) -> DataFrame:
+def positions_gained(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Starts and places gained from grid to finish per season and driver."""
-    return places_gained(_facts(spark, raw_root, RESULTS), season_of_races(spark, raw_root))
+    return places_gained(_facts(spark, raw_root, RESULTS, last_drop), race_rows(spark, raw_root, last_drop))

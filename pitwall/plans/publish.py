@@ -22,11 +22,12 @@ FEATURED_SEASON = 2020
 def publish(spark: SparkSession, race_results: DataFrame, folder: str, database: str,
             season: int = FEATURED_SEASON) -> list[tuple[str, str]]:
     """Create the published objects; returns (object name, kind) pairs."""
-    race_results.createOrReplaceTempView(SESSION_VIEW)
-    race_results.createOrReplaceGlobalTempView(GLOBAL_VIEW)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
     table_path = f"{folder}/race_results"
     race_results.write.mode("overwrite").partitionBy("race_year").parquet(table_path)
+    stored = spark.read.schema(race_results.schema).parquet(table_path)
+    stored.createOrReplaceTempView(SESSION_VIEW)
+    stored.createOrReplaceGlobalTempView(GLOBAL_VIEW)
     spark.sql(f"DROP TABLE IF EXISTS {database}.race_results")
     spark.sql(f"CREATE TABLE {database}.race_results USING parquet LOCATION '{table_path}'")
     spark.catalog.recoverPartitions(f"{database}.race_results")

@@ -50,8 +50,12 @@ def dominance(
 
 def ranked(calculated: DataFrame, name: str, rank_name: str, more_than: int = 50) -> DataFrame:
     """:func:`dominance` plus a rank over all kept names by average, descending;
-    names at or below the threshold are removed first and take no rank."""
-    return global_rank(dominance(calculated, name, more_than), "avg_points", rank_name)
+    names at or below the threshold are removed first and take no rank.
+
+    Ranking reads the totals several times, so they are stored first, in the
+    session's checkpoint folder."""
+    totals = dominance(calculated, name, more_than).checkpoint(eager=True)
+    return global_rank(totals, "avg_points", rank_name)
 
 
 def trend(calculated: DataFrame, name: str, rank_name: str, top: int, more_than: int) -> DataFrame:
@@ -85,47 +89,47 @@ def leading(report: DataFrame, name: str, n: int) -> DataFrame:
     return presented(report, name).limit(n)
 
 
-def _calculated(spark: SparkSession, raw_root: str) -> DataFrame:
-    return calculated_after(spark, raw_root, LAST_DROP)
+def _calculated(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
+    return calculated_after(spark, raw_root, last_drop)
 
 
-def dominant_drivers(spark: SparkSession, raw_root: str, more_than: int = 50) -> DataFrame:
+def dominant_drivers(spark: SparkSession, raw_root: str, more_than: int = 50, last_drop: str = LAST_DROP) -> DataFrame:
     """All-time dominant drivers."""
-    return dominance(_calculated(spark, raw_root), "driver_name", more_than)
+    return dominance(_calculated(spark, raw_root, last_drop), "driver_name", more_than)
 
 
 def dominant_drivers_by_era(spark: SparkSession, raw_root: str, years: tuple[int, int] = RECENT_ERA,
-                            more_than: int = 50) -> DataFrame:
+                            more_than: int = 50, last_drop: str = LAST_DROP) -> DataFrame:
     """Dominant drivers within one era, the threshold applied inside it."""
-    return dominance(_calculated(spark, raw_root), "driver_name", more_than, years)
+    return dominance(_calculated(spark, raw_root, last_drop), "driver_name", more_than, years)
 
 
-def dominant_teams(spark: SparkSession, raw_root: str, more_than: int = 50) -> DataFrame:
+def dominant_teams(spark: SparkSession, raw_root: str, more_than: int = 50, last_drop: str = LAST_DROP) -> DataFrame:
     """All-time dominant teams by name."""
-    return dominance(_calculated(spark, raw_root), "team_name", more_than)
+    return dominance(_calculated(spark, raw_root, last_drop), "team_name", more_than)
 
 
 def dominant_teams_by_era(spark: SparkSession, raw_root: str, years: tuple[int, int] = RECENT_ERA,
-                          more_than: int = 50) -> DataFrame:
+                          more_than: int = 50, last_drop: str = LAST_DROP) -> DataFrame:
     """Dominant teams within one era, the threshold applied inside it."""
-    return dominance(_calculated(spark, raw_root), "team_name", more_than, years)
+    return dominance(_calculated(spark, raw_root, last_drop), "team_name", more_than, years)
 
 
-def dominant_drivers_ranked(spark: SparkSession, raw_root: str, more_than: int = 50) -> DataFrame:
+def dominant_drivers_ranked(spark: SparkSession, raw_root: str, more_than: int = 50, last_drop: str = LAST_DROP) -> DataFrame:
     """All-time dominant drivers ranked by average calculated points."""
-    return ranked(_calculated(spark, raw_root), "driver_name", "driver_rank", more_than)
+    return ranked(_calculated(spark, raw_root, last_drop), "driver_name", "driver_rank", more_than)
 
 
-def dominant_teams_ranked(spark: SparkSession, raw_root: str, more_than: int = 100) -> DataFrame:
+def dominant_teams_ranked(spark: SparkSession, raw_root: str, more_than: int = 100, last_drop: str = LAST_DROP) -> DataFrame:
     """All-time dominant teams ranked by average; note the higher threshold."""
-    return ranked(_calculated(spark, raw_root), "team_name", "team_rank", more_than)
+    return ranked(_calculated(spark, raw_root, last_drop), "team_name", "team_rank", more_than)
 
 
-def top_drivers_by_season(spark: SparkSession, raw_root: str, top: int = 10, more_than: int = 50) -> DataFrame:
+def top_drivers_by_season(spark: SparkSession, raw_root: str, top: int = 10, more_than: int = 50, last_drop: str = LAST_DROP) -> DataFrame:
     """Season by season measures of the all-time top drivers, for trend charts."""
-    return trend(_calculated(spark, raw_root), "driver_name", "driver_rank", top, more_than)
+    return trend(_calculated(spark, raw_root, last_drop), "driver_name", "driver_rank", top, more_than)
 
 
-def top_teams_by_season(spark: SparkSession, raw_root: str, top: int = 5, more_than: int = 100) -> DataFrame:
+def top_teams_by_season(spark: SparkSession, raw_root: str, top: int = 5, more_than: int = 100, last_drop: str = LAST_DROP) -> DataFrame:
     """Season by season measures of the all-time top teams, for trend charts."""
-    return trend(_calculated(spark, raw_root), "team_name", "team_rank", top, more_than)
+    return trend(_calculated(spark, raw_root, last_drop), "team_name", "team_rank", top, more_than)

@@ -14,9 +14,9 @@ requested one, in date order.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,7 @@ from pitwall.datasets import (
     Dataset,
 )
 from pitwall.functions.columns import drop_time
-from pitwall.operators.merge import merge_columns, upsert_all
+from pitwall.operators.merge import merge_columns, upsert_all, without_reload
 from pitwall.plans import derived
 from pitwall.plans.audits import split_results
 from pitwall.plans.ingest import fact_batch, shape_drop
@@ -75,7 +75,9 @@ def table_specs() -> list[TableSpec]:
         else:
             specs.append(TableSpec(dataset.name, "processed", schema, dataset.partition_by))
     specs += [
-        TableSpec("race_results", "presentation", derived.RACE_RESULTS_SCHEMA, "race_year"),
+        TableSpec(
+            "race_results", "presentation", derived.RACE_RESULTS_SCHEMA, "race_range", _fact_partition
+        ),
         TableSpec("driver_standings", "presentation", derived.DRIVER_STANDINGS_SCHEMA, "race_year"),
         TableSpec("team_standings", "presentation", derived.TEAM_STANDINGS_SCHEMA, "race_year"),
         TableSpec(
@@ -86,6 +88,24 @@ def table_specs() -> list[TableSpec]:
     return specs
 
 
+def of_drop(table: DataFrame, file_date: str) -> Column:
+    """Whether a stored row came with the drop: by its drop date, or by its load time where it has none."""
+    if "file_date" in table.columns:
+        return F.col("file_date") == F.lit(file_date)
+    return F.col("ingestion_date") == F.lit(drop_time(file_date))
+
+
+def reloading_upsert(keys: Sequence[str], file_date: str) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """An upsert of one drop's rows that changes nothing when the drop is loaded again."""
+
+    def merge(target: DataFrame | None, source: DataFrame) -> DataFrame:
+        if target is not None:
+            target = without_reload(target, keys, of_drop(target, file_date))
+        return upsert_all(target, source, keys)
+
+    return merge
+
+
 class Lakehouse:
     """Processed and presentation tables of one root, kept current drop by drop."""
 
@@ -131,7 +151,7 @@ class Lakehouse:
             self.store.replace(dataset.name, fact_batch(dataset, shaped))
         else:
             keys = dataset.merge_keys
-            self.store.upsert(dataset.name, fact_batch(dataset, shaped), lambda t, s: upsert_all(t, s, keys))
+            self.store.upsert(dataset.name, fact_batch(dataset, shaped), reloading_upsert(keys, file_date))
         return has_rows
 
     def _set_aside_bad_results(self, raw: DataFrame, file_date: str) -> DataFrame:
@@ -179,16 +199,18 @@ class Lakehouse:
             self.load(dataset, file_date, fresh, has_rows=dataset.name in present)
 
     # -- presentation layer ----------------------------------------------
-    def _dimension(self, dataset: Dataset) -> DataFrame:
-        return self.store.read(dataset.name).distinct()
+    def _dimension(self, dataset: Dataset, file_date: str) -> DataFrame:
+        """The drop's own rows of a dimension; none if the drop left the stored table as it was."""
+        stored = self.store.read(dataset.name)
+        return stored.filter(of_drop(stored, file_date)).distinct()
 
     def refresh_race_results(self, file_date: str, fresh: bool = False) -> None:
         batch = derived.race_results(
             self.store.read("results"),
-            self._dimension(RACES),
-            self._dimension(CIRCUITS),
-            self._dimension(DRIVERS),
-            self._dimension(CONSTRUCTORS),
+            self._dimension(RACES, file_date),
+            self._dimension(CIRCUITS, file_date),
+            self._dimension(DRIVERS, file_date),
+            self._dimension(CONSTRUCTORS, file_date),
             file_date=file_date,
             circuit_id_below=self.circuit_id_below,
             now=drop_time(file_date),
@@ -197,9 +219,7 @@ class Lakehouse:
             self.store.replace("race_results", batch)
             return
         keys = derived.RACE_RESULTS_KEYS
-        self.store.upsert(
-            "race_results", batch, lambda t, s: upsert_all(t, s, keys), match_keys=keys
-        )
+        self.store.upsert("race_results", batch, reloading_upsert(keys, file_date))
 
     def refresh_standings(self, file_date: str, fresh: bool = False) -> None:
         """Recompute the seasons the drop touched, in full, and upsert them."""
@@ -217,9 +237,9 @@ class Lakehouse:
         now = drop_time(file_date)
         batch = derived.calculated_batch(
             self.store.read("results"),
-            self._dimension(DRIVERS),
-            self._dimension(CONSTRUCTORS),
-            self._dimension(RACES),
+            self._dimension(DRIVERS, file_date),
+            self._dimension(CONSTRUCTORS, file_date),
+            self._dimension(RACES, file_date),
             file_date=file_date,
             now=now,
             tenth_place_points=self.tenth_place_points,

@@ -1,76 +1,27 @@
 """Stream newly landed result files into the processed results table.
 
 A file ``readStream`` tracks the files already read in its checkpoint, so a
-restart after a stop loads only new files.  Each micro-batch is upserted
-into the stored results table with ``foreachBatch``:
-
-* rows are shaped as the batch loader shapes them, with ``file_date`` taken
-  from each row and ``ingestion_date`` the time of writing;
-* within the micro-batch each drop keeps one row per (race, driver), as in
-  the batch loader (one drop's results arrive in one file);
-* a keyed row (``result_id`` and ``race_id`` both set) replaces a stored row
-  only if its drop is not older, so files landing out of order still leave
-  the latest drop's row;
-* rows with a NULL key part never match a key; they are stored once per
-  (drop, race, driver), which also makes a re-run micro-batch harmless.
+restart after a stop loads only new files.  Landed rows are kept by race range.
+Each micro-batch derives the ranges it touches again from all their landed
+rows, by the same rules as the batch loader: one row per race and driver within
+a drop, then the latest drop for each key.  The table therefore does not depend
+on the order of the files, on how a drop is split over them, or on restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.datasets import RESULTS
-from pitwall.operators.merge import all_not_null, dedup_by_key
-from pitwall.plans.ingest import shape_drop
+from pitwall.plans.ingest import processed_facts
 from pitwall.plans.weekly import Lakehouse
+from pitwall.streaming.landed import LandedTables
+from pitwall.tables import race_partition
 
-KEYS = list(RESULTS.merge_keys)
-_DROP_IDENTITY = ["file_date", "race_id", "driver_id"]
-
-
-def micro_batch_rows(raw: DataFrame, data_source: str = "") -> DataFrame:
-    """Shape one micro-batch of raw results and keep, per key, the row of the
-    latest drop in it."""
-    shaped = shape_drop(RESULTS, raw, data_source, None)
-    others = [c for c in RESULTS.columns if c != "result_id"]
-    order = [F.col("result_id").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in others]
-    per_drop = dedup_by_key(shaped, _DROP_IDENTITY, order)
-    keyed = per_drop.filter(all_not_null(KEYS))
-    newest = F.max("file_date").over(Window.partitionBy(*KEYS))
-    keyed = keyed.withColumn("__newest", newest).filter(F.col("file_date") == F.col("__newest")).drop("__newest")
-    return keyed.unionByName(per_drop.filter(~all_not_null(KEYS)))
-
-
-def newest_wins(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge a micro-batch into stored rows: keyed rows by drop order, rows
-    with a NULL key part by (drop, race, driver)."""
-    if stored is None:
-        return incoming
-    keyed_in = incoming.filter(all_not_null(KEYS))
-    loose_in = incoming.filter(~all_not_null(KEYS))
-    s = stored.alias("s")
-    k = keyed_in.select(*KEYS, F.col("file_date").alias("__in_drop")).alias("k")
-    match = (F.col("s.result_id") == F.col("k.result_id")) & (F.col("s.race_id") == F.col("k.race_id"))
-    with_incoming = s.join(k, match, "left")
-    stored_wins = F.col("k.__in_drop").isNull() | (F.col("s.file_date") > F.col("k.__in_drop"))
-    keep_stored = with_incoming.filter(stored_wins).select("s.*")
-    # Incoming keyed rows lose to a stored row of a later drop.
-    later = stored.filter(all_not_null(KEYS)).select(*KEYS, F.col("file_date").alias("__stored_drop"))
-    accepted = keyed_in.join(later, KEYS, "left").filter(
-        F.col("__stored_drop").isNull() | (F.col("__stored_drop") <= F.col("file_date"))
-    ).drop("__stored_drop")
-    loose_ids = [F.col(f"l.{c}") for c in _DROP_IDENTITY]
-    same_loose = None
-    for c, lc in zip(_DROP_IDENTITY, loose_ids):
-        part = F.col(f"st.{c}").eqNullSafe(lc)
-        same_loose = part if same_loose is None else same_loose & part
-    loose_keys = loose_in.select(*_DROP_IDENTITY).alias("l")
-    keep_stored = keep_stored.alias("st").join(
-        loose_keys, same_loose & ~all_not_null([f"st.{k}" for k in KEYS]), "left_anti"
-    )
-    return keep_stored.unionByName(accepted).unionByName(loose_in)
+#: Later than any drop.
+ALL_DROPS = "9999-12-31"
 
 
 def start_results_stream(
@@ -87,12 +38,14 @@ def start_results_stream(
     reader = spark.readStream.schema(RESULTS.raw_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    landed = reader.parquet(landing_dir).select(*RESULTS.raw_schema.fieldNames())
+    files = reader.parquet(landing_dir).select(*RESULTS.raw_schema.fieldNames())
+    landed = LandedTables(f"{house.store.root}/landed", race_partition(F.col("raceId")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = micro_batch_rows(batch, data_source)
-        house.store.upsert("results", rows, newest_wins)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        landed.land(RESULTS, batch, batch_id)
+        rows = processed_facts(spark, landed.touched_by(batch_id), RESULTS, ALL_DROPS, data_source)
+        house.store.replace_partitions("results", rows)
 
-    writer = landed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+    writer = files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

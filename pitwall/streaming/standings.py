@@ -1,137 +1,73 @@
 """Keep driver standings current while raw files stream in.
 
-Five file streams (results, races, circuits, drivers, constructors) land
-their micro-batches in a bronze area: one Parquet folder per dataset,
-partitioned by micro-batch id and written with dynamic partition overwrite,
-so a re-run micro-batch replaces its own rows instead of adding them twice.
-
-A drop is processed through the weekly job once it is complete, that is
-once every stream has seen files that landed more than ``lateness`` after
-the drop date (files of a drop land within days of it).  Drops are processed
-in date order, each exactly once; the processed drops are recorded beside
-the tables, so a restart continues where the last run stopped.  When the
-input ends, :meth:`StandingsStream.finish` processes the drops still open.
-The final standings therefore equal the batch job's, however the input was
-split into micro-batches and wherever the stream was stopped.
+Five file streams (results, races, circuits, drivers, constructors) keep their
+rows as they land.  What a drop does to the standings follows from the rows of
+that drop and the ones before it, so each drop has its own partition: the
+standings of the seasons it touched.  When rows arrive, the partitions of their
+drop and all later ones are derived again; a row may arrive any time after its
+drop.  The current standings take every driver's season from the latest drop
+that holds it.  They depend only on the rows landed, not on how these were
+split into micro-batches or where the stream was stopped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import threading
+from collections import deque
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.datasets import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, Dataset
-from pitwall.plans.weekly import Lakehouse
+from pitwall.plans import derived
+from pitwall.plans.bulk import race_results_after
+from pitwall.streaming.landed import LandedTables
 
 STREAMED = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS)
-#: How long after its date a drop may still receive files.
-LATENESS = dt.timedelta(days=10)
-_PROGRESS = T.StructType([T.StructField("file_date", T.StringType())])
-
-
-class BronzeTables:
-    """Raw rows landed by the streams, readable like the landed raw tables."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def path(self, dataset: Dataset) -> str:
-        return f"{self.root}/{dataset.raw_name}"
-
-    def read(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        schema = T.StructType(list(dataset.raw_schema.fields) + [T.StructField("batch", T.LongType())])
-        try:
-            return spark.read.schema(schema).parquet(self.path(dataset))
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
 
 
 class StandingsStream:
     """Driver standings kept current from streaming raw files."""
 
-    def __init__(self, spark: SparkSession, root: str, lateness: dt.timedelta = LATENESS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze = BronzeTables(f"{self.root}/bronze")
-        self.house = Lakehouse(spark, self.bronze, f"{self.root}/lake")
-        self.lateness = lateness
+        self.landed = LandedTables(f"{self.root}/landed")
+        self.table = f"{self.root}/standings"
         self._lock = threading.Lock()
+        self._waiting: deque[str] = deque()
 
-    # -- progress -----------------------------------------------------------
-    def _progress_path(self) -> str:
-        return f"{self.root}/processed_drops"
-
-    def processed(self) -> list[str]:
-        try:
-            rows = self.spark.read.schema(_PROGRESS).parquet(self._progress_path()).collect()
-        except AnalysisException:
-            return []
-        return sorted(r.file_date for r in rows)
-
-    # -- streaming ------------------------------------------------------------
-    def _land(self, dataset: Dataset, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_id).cast(T.LongType()))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.bronze.path(dataset))
-        )
-
-    def _landed_drops(self) -> tuple[list[str], int | None]:
-        """Drop dates seen so far, and the landing time (Unix seconds) every
-        stream has reached, from one grouped query over the bronze tables
-        (one short row per stream reaches the Spark driver)."""
-        union = None
+    def _drops(self) -> list[str]:
+        """Dates of the drops landed so far: a handful of short strings."""
+        dates = None
         for dataset in STREAMED:
-            part = self.bronze.read(self.spark, dataset).select(
-                F.lit(dataset.raw_name).alias("dataset"), "file_date",
-                F.unix_seconds("landed_at").alias("landed"),
-            )
-            union = part if union is None else union.unionByName(part)
-        summary = union.groupBy("dataset").agg(
-            F.max("landed").alias("latest"), F.collect_set("file_date").alias("drops")
-        ).collect()
-        if not summary:
-            return [], None
-        drops = sorted({d for row in summary for d in row.drops if d})
-        reached = None
-        if len(summary) == len(STREAMED) and all(r.latest is not None for r in summary):
-            reached = min(r.latest for r in summary)
-        return drops, reached
-
-    def advance(self, final: bool = False) -> list[str]:
-        """Process, in date order, every complete drop not yet processed."""
+            part = self.landed.read(self.spark, dataset).select("file_date").distinct()
+            dates = part if dates is None else dates.unionByName(part)
+        return sorted(r.file_date for r in dates.distinct().collect() if r.file_date)
+
+    def refresh(self) -> None:
+        """Derive the standings again from the earliest drop that gained rows.
+
+        Streams that land rows while another refresh runs share the next one.
+        """
         with self._lock:
-            done = self.processed()
-            landed, reached = self._landed_drops()
-            todo = []
-            for drop in landed:
-                if drop in done:
-                    continue
-                start = dt.datetime.fromisoformat(drop).replace(tzinfo=dt.timezone.utc)
-                complete = final or (
-                    reached is not None and reached >= (start + self.lateness).timestamp()
-                )
-                if not complete:
-                    break
-                todo.append(drop)
-            for drop in todo:
-                first = not done
-                self.house.ingest(drop, first, STREAMED)
-                self.house.refresh_race_results(drop, first)
-                self.house.refresh_standings(drop, first)
-                self.spark.createDataFrame([(drop,)], _PROGRESS).write.mode("append").parquet(
-                    self._progress_path()
-                )
-                done.append(drop)
-            return todo
+            changed = {self._waiting.popleft() for _ in range(len(self._waiting))}
+            if not changed:
+                return
+            try:
+                for drop in self._drops():
+                    if drop >= min(changed):
+                        self._derive(drop)
+            except BaseException:
+                self._waiting.extend(changed)
+                raise
+
+    def _derive(self, drop: str) -> None:
+        results = derived.affected_seasons(race_results_after(self.spark, self.landed, drop), drop)
+        derived.driver_standings(results).write.mode("overwrite").parquet(f"{self.table}/drop_date={drop}")
 
     def start(self, landing: dict[str, str], checkpoints: str, files_per_batch: int | None = None,
               available_now: bool = True) -> list[StreamingQuery]:
@@ -145,8 +81,10 @@ class StandingsStream:
             stream = reader.parquet(landing[dataset.raw_name]).select(*dataset.raw_schema.fieldNames())
 
             def on_batch(batch: DataFrame, batch_id: int, ds: Dataset = dataset) -> None:
-                self._land(ds, batch, batch_id)
-                self.advance()
+                self.landed.land(ds, batch, batch_id)
+                gained = self.landed.read(self.spark, ds).filter(F.col("batch") == batch_id)
+                self._waiting.extend(r.file_date for r in gained.select("file_date").distinct().collect() if r.file_date)
+                self.refresh()
 
             writer = stream.writeStream.foreachBatch(on_batch).option(
                 "checkpointLocation", f"{checkpoints}/{dataset.raw_name}"
@@ -155,9 +93,13 @@ class StandingsStream:
             queries.append(writer.start())
         return queries
 
-    def finish(self) -> list[str]:
-        """Process the drops still open once the input has ended."""
-        return self.advance(final=True)
-
     def standings(self) -> DataFrame:
-        return self.house.store.read("driver_standings")
+        """The standings after all rows landed so far."""
+        schema = T.StructType([*derived.DRIVER_STANDINGS_SCHEMA.fields, T.StructField("drop_date", T.StringType())])
+        try:
+            rows = self.spark.read.schema(schema).parquet(self.table)
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], schema)
+        latest = F.max("drop_date").over(Window.partitionBy(*derived.DRIVER_STANDINGS_KEYS))
+        current = rows.withColumn("latest", latest).filter(F.col("drop_date") == F.col("latest"))
+        return current.select(*derived.DRIVER_STANDINGS_SCHEMA.fieldNames())

@@ -129,20 +129,27 @@ class Store:
         writer.parquet(self.path(name))
         self._known.add(name)
 
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace exactly the partitions that ``df`` has rows in."""
+        spec = self.specs[name]
+        writer = by_partition(self._with_partition(spec, df), spec.partition_column).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition_column)
+        writer.parquet(self.path(name))
+        self._known.add(name)
+
     def upsert(
         self,
         name: str,
         source: DataFrame,
         merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-        match_keys: Sequence[str] = (),
     ) -> None:
         """Apply ``merge(stored_rows, source)`` to the partitions ``source`` touches.
 
         ``merge`` receives only the stored rows of the touched partitions (or
         None when the table does not exist yet) and returns their next state.
-        When the partition column is not a function of the merge key, pass
-        ``match_keys`` so that partitions holding a stored row with a matching
-        key are rewritten as well.
+        The partition has to follow from the merge key, so that a stored row
+        with a matching key lies in a touched partition.  The source is
+        computed once, into the shared checkpoint folder.
         """
         spec = self.specs[name]
         staged = self._with_partition(spec, source)
@@ -150,20 +157,15 @@ class Store:
             merged = merge(None, staged.drop(spec.partition_column) if spec.helper_partition else staged)
             self.create(name, merged)
             return
+        staged = staged.checkpoint(eager=True)
         part = spec.partition_column
         stored = self._read_stored(name)
         if part is None:
             narrowed = stored
         else:
-            touched = staged.select(part)
-            if match_keys:
-                key_hits = stored.join(
-                    staged.select(*match_keys).distinct(), list(match_keys), "left_semi"
-                ).select(part)
-                touched = touched.unionByName(key_hits)
             # One row per touched partition: bounded by the table's partition
             # count, not by its data, so it is safe to broadcast.
-            touched = touched.distinct()
+            touched = staged.select(part).distinct()
             # Plain equality on a NULL-aware key keeps dynamic partition
             # pruning (a null-safe comparison would disable it), so only the
             # touched partitions' files are read.
