@@ -40,7 +40,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of each document, and the text that they decode to."""
     path = byte_pair.tokenizer_path(byte_pair.TOKENIZER)
-    return byte_pair.decode(byte_pair.encode(docs, path).drop("text"), path)
+    return byte_pair.round_trip(docs, path).drop("text").withColumnRenamed("decoded", "text")
 
 
 STAGES = [

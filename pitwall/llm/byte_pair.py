@@ -23,12 +23,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.llm.textblocks import Block, add_columns
 
 TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 
 #: White space as Unicode defines it, written out because ``\s`` differs between libraries.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -169,18 +168,19 @@ def encode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     return add_columns(docs, ids, "token_ids array<int>", text)
 
 
-def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """``encoded`` with the column ``text`` that its ``token_ids`` stand for (null ids: empty)."""
-    kept = [c for c in encoded.columns if c.lower() != "text"]
-    schema = encoded.select(kept).withColumn("text", F.lit("")).schema
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """As ``encode``, with ``decoded``, the text that the ids stand for, from the same pass over the texts."""
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def both(block: Block) -> list[pa.Array]:
         vocab = vocabulary(path)
-        for batch in batches:
-            found = [vocab.decode(ids.as_py() or []).decode() for ids in batch.column("token_ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=schema.names)
+        packed = [vocab.encode(block.text(i).decode()) for i in range(len(block))]
+        ids = [np.frombuffer(p, "<i4") for p in packed]
+        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        decoded = [vocab.decode(i.tolist()).decode() for i in ids]
+        values = pa.array(np.concatenate(ids), pa.int32())
+        return [pa.ListArray.from_arrays(pa.array(offsets), values), pa.array(decoded, pa.string())]
 
-    return encoded.select(kept).mapInArrow(texts, schema)
+    return add_columns(docs, both, "token_ids array<int>, decoded string")
 
 
 def decoded_digests(encoded: DataFrame, path: str) -> DataFrame:

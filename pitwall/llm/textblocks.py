@@ -1,7 +1,7 @@
 """Vectorised views of text columns for functions that run inside Spark tasks.
 
 ``blocks`` cuts the record batches of a ``mapInArrow`` task into blocks of whole
-texts of a few megabytes, so memory stays bounded whatever the batch size; one
+texts of about a megabyte, so memory stays bounded whatever the batch size; one
 text longer than a block is a block of its own.  A ``Block`` holds the texts'
 UTF-8 bytes in one array, and ``Words`` the words in them: runs of bytes other
 than 0x20 and 0x09-0x0D.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -38,7 +38,7 @@ class Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * len(self.up))
+            size = n + n // 4
             for name, factor in (("up", self.base), ("down", self.inverse)):
                 powers = np.full(size, factor, dtype=np.uint64)
                 powers[0] = 1

@@ -56,7 +56,8 @@ def test_encoding_a_table(documents, library):
     assert [rows[i].token_ids for i in range(5)] == [
         library.encode(t or "", add_special_tokens=False).ids for t in texts
     ]
-    assert [r.text for r in byte_pair.decode(encoded, path).orderBy("doc_id").collect()] == [t or "" for t in texts]
+    decoded = byte_pair.round_trip(documents(texts), path).orderBy("doc_id").collect()
+    assert [r.decoded for r in decoded] == [t or "" for t in texts]
     digests = byte_pair.decoded_digests(encoded, path).orderBy("doc_id").collect()
     assert digests[2].decoded_sha256 == hashlib.sha256(texts[2].encode()).hexdigest()
     assert digests[0].n_tokens == 0
