@@ -21,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
 def documents(spark):
     """Build a documents table from texts, with ids from 0 and two sources."""
 
-    def build(texts, **columns):
+    def build(texts):
         rows = [(i, t, "en", f"s{i % 2}", len(t or "")) for i, t in enumerate(texts)]
         return spark.createDataFrame(rows, DOCUMENTS)
 
