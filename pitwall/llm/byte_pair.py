@@ -31,8 +31,8 @@ REMEMBERED_PIECES = 250_000
 
 #: White space as Unicode defines it, written out because ``\s`` differs between libraries.
 SPACE = r"\t-\r \x85\xa0  -     　"
-#: A run without white space, with one space before it, or white space that belongs to no such run.
-CHUNKS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: A whole word or other run without white space, with one space before it, or white space that belongs to no such run.
+CHUNKS = re.compile(rf" ?[^\W\d_]+(?!\w)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: The split pattern of the byte-level vocabularies, for text inside one chunk.
 PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+"
@@ -59,35 +59,42 @@ class Vocabulary(dict):
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = {i: b for b, i in ids.items()}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
-        self.merges = {}
+        self.packed = {i: i.to_bytes(4, "little") for i in self.bytes_of}
+        #: Ranks of the merges by pair; of each token, the rank that made it and its two halves.
+        self.merges: dict[tuple[int, int], int] = {}
+        self.made = {ids[bytes([b])]: (-1, -1, -1) for b in range(256)}
         for rank, pair in enumerate(model["merges"]):
             left, right = (as_bytes[x] for x in (pair if isinstance(pair, list) else pair.split(" ")))
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
-        self.single = [ids[bytes([b])] for b in range(256)]
-        self.packed = {i: i.to_bytes(4, "little") for i in self.bytes_of}
+            self.merges[ids[left], ids[right]] = rank
+            self.made.setdefault(ids[left + right], (rank, ids[left], ids[right]))
         self.fitting: dict[int, bool] = {}
         self.matches = ahocorasick.Automaton()
-        for token, i in ids.items():
-            if self.merged(token) == [i]:
-                self.matches.add_word(token.decode("latin-1"), (i, len(token)))
+        for token, (rank, *halves) in self.made.items():
+            if rank < 0 or self.fits(*halves, rank):
+                self.matches.add_word(self.bytes_of[token].decode("latin-1"), (token, len(self.bytes_of[token])))
         self.matches.make_automaton()
         specials = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.splitter = regex.compile(f"({specials})") if specials else None
 
-    def merged(self, text: bytes) -> list[int]:
-        """Ids of a short text by applying the merges in order of rank."""
-        ids = [self.single[b] for b in text]
-        while len(ids) > 1:
-            found = [(self.merges[p][0], i) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
-            if not found:
-                break
-            _, at = min(found)
-            ids[at : at + 2] = [self.merges[ids[at], ids[at + 1]][1]]
-        return ids
-
-    def fits(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay as they are when their texts are encoded together."""
-        return self.merged(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
+    def fits(self, left: int, right: int, before: int = 2**31) -> bool:
+        """Whether no merge of a rank below ``before`` joins the two tokens when their texts are encoded together.
+
+        Undoes the merges that made the tokens, latest first.  The parts that then
+        meet were neighbours until the next merge took one of them, and would have
+        been joined if their own merge came earlier; of equal ranks, the left goes first.
+        """
+        left_until = right_until = before
+        while True:
+            rank = self.merges.get((left, right))
+            if rank is not None and rank < left_until and rank <= right_until:
+                return False
+            (left_rank, _, left_end), (right_rank, right_begin, _) = self.made[left], self.made[right]
+            if left_rank > right_rank:
+                left, left_until = left_end, left_rank
+            elif right_rank >= 0:
+                right, right_until = right_begin, right_rank
+            else:
+                return True
 
     def encode_piece(self, piece: bytes) -> bytes:
         """Packed ids of a piece; ``last`` and ``begins`` hold each prefix's last token and its start."""
@@ -119,7 +126,7 @@ class Vocabulary(dict):
             packed = b"".join(map(self.__getitem__, pieces))
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        if len(self.fitting) >= 4 * REMEMBERED_PIECES:
+        if len(self.fitting) >= REMEMBERED_PIECES:
             self.fitting.clear()
         if len(chunk) <= 64:
             self[chunk] = packed
