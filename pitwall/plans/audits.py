@@ -5,6 +5,8 @@ references and a quarantine of results that cannot be loaded.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,13 +98,14 @@ def table_profile(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.numeric_profile(read_raw(spark, raw_root, LAP_TIMES), ["lap", "position", "milliseconds"])
 
 
-#: (raw dataset, reference) pairs checked against the latest dimension snapshot.
+_ENTRANT = {"race": "raceId", "driver": "driverId"}
+#: References of each raw dataset checked against the latest dimension snapshot.
 REFERENCES = (
-    (RESULTS, "race", "raceId"), (RESULTS, "driver", "driverId"), (RESULTS, "constructor", "constructorId"),
-    (QUALIFYING, "race", "raceId"), (QUALIFYING, "driver", "driverId"), (QUALIFYING, "constructor", "constructorId"),
-    (PIT_STOPS, "race", "raceId"), (PIT_STOPS, "driver", "driverId"),
-    (LAP_TIMES, "race", "raceId"), (LAP_TIMES, "driver", "driverId"),
-    (RACES, "circuit", "circuitId"),
+    (RESULTS, {**_ENTRANT, "constructor": "constructorId"}),
+    (QUALIFYING, {**_ENTRANT, "constructor": "constructorId"}),
+    (PIT_STOPS, _ENTRANT),
+    (LAP_TIMES, _ENTRANT),
+    (RACES, {"circuit": "circuitId"}),
 )
 
 _DIMENSION_OF = {"race": (RACES, "raceId"), "driver": (DRIVERS, "driverId"),
@@ -112,15 +115,20 @@ _DIMENSION_OF = {"race": (RACES, "raceId"), "driver": (DRIVERS, "driverId"),
 def orphan_fact_rows(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP) -> DataFrame:
     """Rows, over all drops, whose race, driver, team or circuit id is missing
     from that dimension's snapshot in ``file_date``."""
-    out = None
-    for dataset, reference, column in REFERENCES:
-        dim, id_column = _DIMENSION_OF[reference]
-        ids = read_raw(spark, raw_root, dim).filter(F.col("file_date") == F.lit(file_date)).select(id_column)
-        counted = quality.dangling_references(read_raw(spark, raw_root, dataset), column, ids).select(
-            F.lit(dataset.raw_name).alias("dataset"), F.lit(reference).alias("reference"), "orphan_rows"
+    snapshots = [
+        read_raw(spark, raw_root, dim)
+        .filter(F.col("file_date") == F.lit(file_date))
+        .select(F.lit(reference).alias("reference"), F.col(id_column).alias("id"))
+        for reference, (dim, id_column) in _DIMENSION_OF.items()
+    ]
+    ids = functools.reduce(DataFrame.unionByName, snapshots)
+    counted = [
+        quality.dangling_references(read_raw(spark, raw_root, dataset), columns, ids).select(
+            F.lit(dataset.raw_name).alias("dataset"), "reference", "orphan_rows"
         )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+        for dataset, columns in REFERENCES
+    ]
+    return functools.reduce(DataFrame.unionByName, counted)
 
 
 def result_problem(df: DataFrame) -> F.Column:
