@@ -3,7 +3,8 @@
 A source's repetition rate is its target size over its present size.  Every
 document draws its number of copies from a Poisson distribution with that mean,
 by inverting the distribution at a hash of its id, so a document's draw depends
-on nothing but its id, the seed and the rate.  Copies are then shuffled globally.
+on nothing but its id, the seed and the rate.  A high rate is drawn in parts, as
+the sum of independent Poisson draws.  Copies are then shuffled globally.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 SEED = 2027
 #: Without given weights, a source's share is its size to this power: small sources are raised.
 BALANCE = 0.7
-MAX_RATE = 500.0
+#: The highest mean of a single draw: far beyond it, exp(-mean) is no longer a number above 0.
+DRAW_RATE = 500
 
 
 def poisson_steps(rate: Column) -> Column:
@@ -65,18 +67,20 @@ def mix_sources(
 ) -> DataFrame:
     """The columns of ``docs`` plus ``copy`` (1, 2, ...), one row per drawn copy, shuffled.
 
-    Rates above ``MAX_RATE`` stop the job, since so few texts should not make up
-    a mix.  Rows that share an id draw the same number.  Null texts count one
-    byte.  An empty table stays empty, and a column named ``copy`` is replaced.
+    Rows that share an id draw the same number.  Null texts count one byte.  An
+    empty table stays empty, and a column named ``copy`` is replaced.
     """
     columns = [F.col(f"d.`{c}`") for c in docs.columns if c.lower() != "copy"]
     rates = source_rates(docs, weights, epochs)
-    checked = F.when(F.col("rate") <= MAX_RATE, F.col("rate")).otherwise(
-        F.raise_error(F.lit("a source would be repeated too often")).cast("double")
-    )
-    steps = rates.select("source", poisson_steps(checked).alias("steps"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("d.doc_id")), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("steps", lambda p: p <= draw))
+    draws = F.greatest(F.ceil(F.col("rate") / DRAW_RATE), F.lit(1)).cast("int")
+    steps = rates.select("source", draws.alias("draws"), poisson_steps(F.col("rate") / draws).alias("steps"))
+
+    def draw(*key: Column) -> Column:
+        place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("d.doc_id"), *key), 11) / F.lit(float(1 << 53))
+        return F.size(F.filter("steps", lambda p: p <= place))
+
+    others = F.aggregate(F.sequence(F.lit(2), F.col("draws")), F.lit(0), lambda n, k: n + draw(k))
+    copies = draw() + F.when(F.col("draws") > 1, others).otherwise(0)
     drawn = docs.alias("d").join(steps.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
     copied = drawn.withColumn("copies", copies).where("copies > 0").select(
         *columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")

@@ -94,6 +94,24 @@ def test_mixing_reaches_the_weights(spark):
     assert even["big"] < 6000 and even[None] > 2000
 
 
+def test_mixing_repeats_a_tiny_source_as_often_as_its_weight_asks(spark):
+    rows = spark.range(2001).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") > 0, "x" * 99).alias("text"), (F.col("id") > 0).cast("string").alias("source")
+    )
+    mixed = mixing.mix_sources(rows, {"false": 1.0, "true": 99.0}).where("source = 'false'")
+    counts = mixed.agg(F.count("*").alias("n"), F.countDistinct("copy").alias("copies"), F.max("copy").alias("last")).first()
+    assert abs(counts.n - 2000) < 250 and counts.n == counts.copies == counts.last
+
+
+def test_high_rates_are_drawn_from_one_poisson_distribution(spark):
+    rows = spark.range(401).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") == 400, "x" * 599_599).alias("text"), (F.col("id") < 400).cast("string").alias("source")
+    )
+    copies = mixing.mix_sources(rows, {"true": 1.0}).groupBy("doc_id").count()
+    drawn = copies.agg(F.count("*").alias("n"), F.mean("count").alias("mean"), F.var_samp("count").alias("variance")).first()
+    assert drawn.n == 400 and abs(drawn.mean - 1500) < 10 and 1100 < drawn.variance < 1900
+
+
 def test_model_probabilities_sum_to_one():
     import numpy as np
 
