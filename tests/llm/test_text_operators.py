@@ -151,6 +151,19 @@ def test_page_text_leaves_boilerplate_out(spark):
     assert found == {0: "T & t\nOne two three four\nfive", 1: "First story.", 2: "Second story.", 3: ""}
 
 
+def test_marks_around_an_article_do_not_discard_it():
+    def read(html):
+        return page_text.PageReader().read(html)
+
+    for around in ('body class="has-sidebar"', 'body class="sidebar"', 'div class="no-cookie"', 'div class="notice"', "form"):
+        assert read(f"<{around}><nav>menu</nav><article><p>Story.</p></article></{around.split()[0]}>") == ("Story.", None)
+    inside = '<article><p>Story.</p><p class="share-price">Up.</p><p id="related-work">More.</p><p class="big share">x</p></article>'
+    assert read(inside) == ("Story.\nUp.\nMore.", None)
+    teaser = '<div class="related"><article>Other.</article></div>'
+    assert read(f"<article>Story.</article>{teaser}") == ("Story.", None)
+    assert read(f"<p>A longer story.</p>{teaser}") == (None, "A longer story.\nOther.")
+
+
 def test_empty_tables_give_empty_results(documents, spark):
     none = documents([])
     for result in (
