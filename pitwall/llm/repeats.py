@@ -151,19 +151,25 @@ def exploded(df: DataFrame) -> DataFrame:
     return rows.select("doc", "mark", *(F.col(f"x.{n}").alias(n) for n in STRETCH))
 
 
-def judge(stretches: DataFrame, scratch: Scratch, label: str, earlier: bool) -> DataFrame:
+def judge(stretches: DataFrame, scratch: Scratch, label: str, earlier: bool, apart: bool) -> DataFrame:
     """The stretches that are repeated (``again``) or have to be cut further (``stands``)."""
     stretches = scratch.store(stretches, f"{label}-all")
     cores = stretches.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
     shared = scratch.store(stretches.join(cores, "core"), f"{label}-shared")
     scratch.drop(f"{label}-all")
-    hulls = shared.groupBy("core", "hull").agg(F.min("doc").alias("lowest"), F.count("*").alias("times"))
+    highest = [F.max("doc").alias("highest")] if apart else []
+    hulls = shared.groupBy("core", "hull").agg(F.min("doc").alias("lowest"), F.count("*").alias("times"), *highest)
     hulls = scratch.store(hulls, f"{label}-hulls")
     several = hulls.groupBy("core").agg(F.count("*").alias("n_hulls")).where("n_hulls > 1")
     known = shared.join(hulls, ["core", "hull"]).join(several.select("core", F.lit(True).alias("open")), "core", "left")
     again = F.col("doc") > F.col("lowest") if earlier else F.col("times") > 1
     # One text stands for all that share a hull; its windows are compared with other hulls.
-    stands = (F.col("doc") == F.col("lowest")) & F.coalesce("open", F.lit(False))
+    stands = F.col("doc") == F.col("lowest")
+    if apart:
+        # Two texts stand for a hull that several have, so that its windows still count as theirs.
+        again = F.col("lowest") < F.col("highest")
+        stands = stands | (F.col("doc") == F.col("highest"))
+    stands = stands & F.coalesce("open", F.lit(False))
     known = known.select("doc", "mark", "low", "n", "anchor", again.alias("again"), stands.alias("stands"))
     judged = scratch.store(known.where("again OR stands"), f"{label}-judged")
     scratch.drop(f"{label}-shared")
@@ -171,21 +177,24 @@ def judge(stretches: DataFrame, scratch: Scratch, label: str, earlier: bool) ->
     return judged
 
 
-def repeated_ranges(docs: DataFrame, windows: Windows, scratch: Scratch, earlier: bool) -> DataFrame:
+def repeated_ranges(
+    docs: DataFrame, windows: Windows, scratch: Scratch, earlier: bool, apart: bool = False
+) -> DataFrame:
     """Per row, the ranges of items (``low``, ``high``) that repeated windows cover.
 
     ``docs`` has ``doc``, ``mark`` (a digest of the text, which tells rows with
     equal ids apart) and ``text``.  With ``earlier``, a window counts as repeated
-    if a smaller ``doc`` has it, otherwise if it starts anywhere else.
+    if a smaller ``doc`` has it, with ``apart`` if any other ``doc`` has it, and
+    otherwise if it starts anywhere else.
     """
     runs = add_columns(docs, lambda block: describe_runs(block, windows), FIELDS)
-    judged = [judge(exploded(runs), scratch, "runs", earlier)]
+    judged = [judge(exploded(runs), scratch, "runs", earlier, apart)]
     for size in windows.pieces:
         left = judged[-1].where("stands").groupBy("doc", "mark").agg(F.collect_set(F.struct("low", "n", "anchor")).alias("x"))
         left = left.select("doc", "mark", *(F.col(f"x.{c}").alias(f"in_{c}") for c in ("low", "n", "anchor")))
         texts = docs.join(left, ["doc", "mark"])
         cut = add_columns(texts, lambda block, size=size: describe_pieces(block, windows, size), FIELDS)
-        judged.append(judge(exploded(cut), scratch, f"pieces-{size}", earlier))
+        judged.append(judge(exploded(cut), scratch, f"pieces-{size}", earlier, apart))
     end = F.col("low") + F.col("n") - 1 + windows.length
     found = [part.where("again").select("doc", "mark", "low", end.alias("high")) for part in judged]
     return functools.reduce(DataFrame.unionByName, found)

@@ -151,6 +151,20 @@ def test_page_text_leaves_boilerplate_out(spark):
     assert found == {0: "T & t\nOne two three four\nfive", 1: "First story.", 2: "Second story.", 3: ""}
 
 
+def test_only_what_different_pages_share_is_boilerplate(spark):
+    story = "A story that one host serves at two addresses, long enough to be found as a repeated string."
+    verse = "A verse that a single page repeats, and that is also long enough to be found as a repeated string."
+    notice = "All rights to these pages belong to the people who wrote them, see the terms of use."
+    pages = [
+        ("http://a/1", [story]), ("http://a/2", [story]), ("http://b/1", [verse, "Between.", verse]),
+        ("http://c/1", ["First.", notice, "x", notice]), ("http://c/2", ["Second.", notice]), ("http://c/2?again", ["Second.", notice]),
+    ]
+    rows = [(i, url, "".join(f"<p>{t}</p>" for t in texts)) for i, (url, texts) in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = [story, story, f"{verse}\nBetween.\n{verse}", "First.\nx", "Second.", "Second."]
+    assert {r.page_id: r.text for r in found} == dict(enumerate(expected))
+
+
 def test_marks_around_an_article_do_not_discard_it():
     def read(html):
         return page_text.PageReader().read(html)
