@@ -84,6 +84,14 @@ def test_shards_hold_every_row_once_and_evenly(documents, texts):
     assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
 
 
+def test_rows_without_an_id_are_scattered_too(spark):
+    rows = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("x" * 99).alias("text"))
+    per_bucket = [r["count"] for r in shards.scattered(rows, 8, seed=1).groupBy("bucket").count().collect()]
+    assert len(per_bucket) == 8 and max(per_bucket) < 650
+    placed = shards.shuffled_shards(rows, shards=4, bucket_bytes=50_000).select("shard", "slot").distinct()
+    assert placed.count() == 4000 and placed.agg(F.max("slot")).first()[0] == 999
+
+
 def test_mixing_reaches_the_weights(spark):
     rows = spark.range(8000).select(
         F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") < 6000, "big").alias("source")
