@@ -137,6 +137,23 @@ def test_quality_rules_keep_ordinary_text(documents, texts):
     assert rows[texts.index("a " * 120)].n_repeat_words == 120 and rows[texts.index("é\n" * 130)].n_dup_lines == 129
 
 
+def test_copies_do_not_narrow_the_perplexity_band(documents):
+    # Made-up texts that hold more and more rare words, and copies and near copies of the middle one.
+    rng = random.Random(5)
+    common = ["".join(rng.choices("etaoin", k=4)) for _ in range(200)]
+    rare = ["".join(rng.choices("bcdfghjklmpqrsuvwxyz", k=6)) for _ in range(4000)]
+    plain = [[rng.choice(rare if rng.random() < i / 40 else common) for _ in range(600)] for i in range(40)]
+    near = [[*plain[20][:k], "changed", *plain[20][k + 1 :]] for k in range(0, 600, 3)]
+
+    def kept(texts):
+        return {r.doc_id for r in quality_rules.judge(documents([" ".join(t) for t in texts])).where("kept").collect()}
+
+    alone = kept(plain)
+    assert len(alone) > 35
+    for copies in ([plain[20]] * 200, near):
+        assert kept(plain + copies) >= alone | set(range(40, 240))
+
+
 def test_vectors_are_linked_within_labels(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [2.0, 0.1], 1), (2, [1.0, 0.0], 2), (3, [0.0, 0.0], 1), (4, None, 1), (5, [1.0, None], 1),
             (6, [1.0, 0.0], None), (7, [float("nan"), 1.0], 1), (8, [0.0, 1.0], 1), (9, [5.0, 0.0], 1)]
