@@ -7,10 +7,9 @@ their bytes overlap.  Links are counted over all texts by pair of ids, so each
 link can say how common its pair is and whether its second id has a more common
 partner.
 
-Neither tokenizer joins a space to the word before it, so texts are cut there
-into stretches, and each task aligns a stretch only when it first meets it.  The
-pair counts, at most one for each pair of the two vocabularies' ids, are sent to
-the tasks in parts of a fixed size, with one pass over the texts for each.
+Texts are encoded once and their ids stored; counting and scoring read these.
+The pair counts, at most one for each pair of the two vocabularies' ids, are sent
+to the tasks in parts of a fixed size, with one pass over the ids for each.
 """
 
 from __future__ import annotations
@@ -19,8 +18,7 @@ import functools
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,48 +26,30 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.llm.byte_pair import _byte_characters, tokenizer_path
 from pitwall.llm.components import Scratch
-from pitwall.llm.textblocks import Block, add_columns, blocks, sums
+from pitwall.llm.textblocks import Block, blocks, sums
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Pair counts that are broadcast at once.
 PART_PAIRS = 4_000_000
-#: Characters of stretches that a task remembers, and pairs that it gathers before adding them up.
-REMEMBERED, GATHERED = 8_000_000, 2_000_000
+#: Stretches of text whose ids a task remembers, and links that it gathers before adding them up.
+REMEMBERED, GATHERED = 300_000, 2_000_000
 
-#: A space and all up to the next space that follows something other than white space.
-STRETCHES = re.compile(r" \s*(?:\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*\Z)?)?")
-
-
-def align(a: list[int], b: list[int]) -> Iterator[tuple[slice, slice]]:
-    """The smallest groups of tokens that span the same bytes, from the tokens' lengths."""
-    ends_a = {end: i for i, end in enumerate(accumulate(a), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(b), 1)}
-    i = j = 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        yield slice(i, i := ends_a[end]), slice(j, j := ends_b[end])
+#: A space or line break, and all up to the next one that follows something other than white space.
+STRETCHES = re.compile(r"[ \n]\s*(?:\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?)?")
 
+COLUMNS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
-def overlapping(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """The pairs of tokens of one group whose bytes overlap, from their lengths."""
-    i = j = 0
-    left, right = a[0], b[0]
-    while True:
-        yield i, j
-        if left == right:
-            return
-        if left < right:
-            i += 1
-            left += a[i]
-        else:
-            j += 1
-            right += b[j]
 
+class Encoder(dict):
+    """From stretches of text to their ids by both tokenizers, packed; None if either loses text.
 
-class Aligner(dict):
-    """From stretches of text to their number; numbered lists hold what is known of each."""
+    No piece of the second vocabulary has a space or line break after another
+    character, and the first splits texts there, so stretches are encoded alone.
+    """
 
     def __init__(self, first: str, second: str):
         super().__init__()
@@ -81,95 +61,92 @@ class Aligner(dict):
         with open(first, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         to_byte = _byte_characters()
-        self.bytes_a = {i: bytes(to_byte[c] for c in token) for token, i in vocabulary.items()}
-        pieces = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
+        self.bytes_a = {i: bytes(to_byte[c] for c in token) for token, i in vocabulary.items() if to_byte.keys() >= {*token}}
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.bytes_b = {
             i: bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in pieces
+            for i, piece in enumerate(pieces)
         }
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.size = 0
-        #: By stretch: tokens of either kind, groups, and whether both give the text back; the groups as text.
-        self.counts: list[tuple[int, int, int, bool]] = []
-        self.groups: list[str] = []
-        #: The linked ids of all stretches, packed into one number each, and where each stretch's begin.
-        self.links, self.begins = array("q"), array("q", [0])
-
-    def encode_second(self, stretches: list[str]) -> list[list[int]]:
-        """The library puts one space before a text; one that is all spaces is encoded behind a letter."""
-        letter = len(self.second.encode("a"))
-        encoded = self.second.encode([s[1:] if s.strip(" ") else "a" + s for s in stretches], num_threads=1)
-        return [ids if s.strip(" ") else ids[letter:] for s, ids in zip(stretches, encoded)]
-
-    def learn(self, stretches: Iterable[str]) -> None:
+        self.splits = not any(c in piece[1:] for piece in pieces for c in "▁\n" if piece.strip("▁"))
+        #: By id: how many bytes a token has.
+        self.lengths = [np.zeros(max(table) + 1, np.int64) for table in (self.bytes_a, self.bytes_b)]
+        for lengths, table in zip(self.lengths, (self.bytes_a, self.bytes_b)):
+            lengths[list(table)] = list(map(len, table.values()))
+        self.letter = len(self.second.encode("a"))
+
+    def learn(self, stretches: list[str]) -> None:
         new = [s for s in dict.fromkeys(stretches) if s not in self]
-        encoded = self.first.encode_batch(new, add_special_tokens=False) if new else []
-        for stretch, first, b in zip(new, encoded, self.encode_second(new)):
-            a, text = first.ids, stretch.encode()
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            whole = b"".join(parts_a) == text == b"".join(parts_b)
-            groups = []
-            lengths_a, lengths_b = list(map(len, parts_a)), list(map(len, parts_b))
-            for at_a, at_b in align(lengths_a, lengths_b) if whole else ():
-                group_a, group_b = a[at_a], b[at_b]
-                groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-                for i, j in overlapping(lengths_a[at_a], lengths_b[at_b]):
-                    self.links.append(group_a[i] << 32 | group_b[j])
-            self[stretch] = len(self.counts)
-            self.counts.append((len(a), len(b), len(groups), whole))
-            self.groups.append(";".join(groups))
-            self.begins.append(len(self.links))
-            self.size += len(stretch)
+        if not new:
+            return
+        # The library puts a space before each text; what can't spare one goes behind a letter.
+        spare = [s[0] == " " and s.strip(" ") != "" for s in new]
+        second = self.second.encode([s[1:] if one else "a" + s for s, one in zip(new, spare)], num_threads=1)
+        for stretch, a, b, one in zip(new, self.first.encode_batch(new, add_special_tokens=False), second, spare):
+            a, b, text = a.ids, b if one else b[self.letter :], stretch.encode()
+            whole = b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b])
+            self[stretch] = (array("i", a).tobytes(), array("i", b).tobytes()) if whole else None
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Both tokenizers' packed ids of each text with a space before it; none if either loses text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        parted = [(STRETCHES.findall(" " + t) if self.splits else [" " + t]) if t else [] for t in texts]
+        self.learn([s for stretches in parted for s in stretches])
+        found = [[self[s] for s in stretches] for stretches in parted]
+        found = [[] if None in pairs else pairs for pairs in found]
+        return [b"".join([p[0] for p in pairs]) for pairs in found], [b"".join([p[1] for p in pairs]) for pairs in found]
 
 
 @functools.lru_cache(maxsize=1)
-def aligner(first: str, second: str) -> Aligner:
-    return Aligner(first, second)
+def encoder(first: str, second: str) -> Encoder:
+    return Encoder(first, second)
+
+
+def encode_both(docs: DataFrame, first: str, second: str, text: str) -> DataFrame:
+    """(row, ids_a, ids_b): the packed ids of each text, and the other columns of its row."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    rows = docs.select((F.struct(*others) if others else F.lit(0)).alias("row"), F.col(f"`{text}`").alias("text"))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("ids_a binary, ids_b binary")])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            ids = encoder(first, second).encode([block.text(i).decode() for i in range(len(block))])
+            columns = [block.column("row"), *(pa.array(x, pa.binary()) for x in ids)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return rows.mapInArrow(encode, schema)
 
 
 class Aligned:
-    """A block of texts as numbers of stretches, with the links of the stretches in it."""
-
-    def __init__(self, block: Block, known: Aligner):
-        if known.size > REMEMBERED:
-            known.forget()
-        parted = []
-        for i in range(len(block)):
-            text = block.text(i).decode()
-            parted.append(STRETCHES.findall(" " + text) if text else [])
-            known.learn(parted[-1])
-        self.first = np.cumsum([0, *map(len, parted)])
-        self.stretches = np.fromiter((known[s] for text in parted for s in text), np.int64, self.first[-1])
-        counts = np.array(known.counts, dtype=np.int64).reshape(-1, 4)
-        #: Texts that either tokenizer doesn't give back have no tokens.
-        self.whole = sums(1 - counts[self.stretches, 3], self.first) == 0
-        self.totals = [sums(counts[self.stretches, i], self.first) * self.whole for i in range(3)]
-        self.groups = known.groups
-
-        used = self.stretches[np.repeat(self.whole, np.diff(self.first))]
-        uses = np.bincount(used, minlength=len(counts))
-        self.used = np.flatnonzero(uses)
-        begins = np.array(known.begins)
-        sizes = begins[self.used + 1] - begins[self.used]
-        #: The links of the used stretches, one stretch after the other, and how often each occurs.
-        self.link_first = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(sizes.sum()) + np.repeat(begins[self.used] - self.link_first[:-1], sizes)
-        self.links, self.uses = np.array(known.links)[at], np.repeat(uses[self.used], sizes)
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """Per text, the sum of a value that each of the links has."""
-        by_stretch = np.zeros(len(self.groups), dtype=np.int64)
-        by_stretch[self.used] = sums(values, self.link_first)
-        return sums(by_stretch[self.stretches], self.first) * self.whole
-
-    def texts(self) -> list[str]:
+    """The groups and links of a block of texts, given by their packed ids."""
+
+    def __init__(self, block: Block, lengths: list[np.ndarray]):
+        both = [Block(block.batch, "ids_a"), Block(block.batch, "ids_b")]
+        self.ids = [b.data.view(np.int32).astype(np.int64) for b in both]
+        self.first = [b.offsets // 4 for b in both]
+        ends = [np.cumsum(table[ids]) for table, ids in zip(lengths, self.ids)]
+        index = [dict(zip(e.tolist(), range(1, len(e) + 1))) for e in ends]
+        common = sorted(index[0].keys() & index[1].keys())
+        #: Where each group ends in either list of ids.
+        self.cuts = [np.fromiter(map(i.__getitem__, common), np.int64, len(common)) for i in index]
+        self.group_first = np.searchsorted(self.cuts[0], self.first[0], side="right")
+        # The bytes between neighbouring ends of either kind lie in one token of each, which makes one link.
+        pieces = np.sort(np.concatenate([ends[0], np.delete(ends[1], self.cuts[1] - 1)]))
+        a, b = (ids[np.searchsorted(e, pieces)] for ids, e in zip(self.ids, ends))
+        self.links = a << 32 | b
+        self.link_first = self.first[0] + self.first[1] - self.group_first
+
+    def texts(self, names: dict[str, np.ndarray]) -> list[str]:
         """Per text, its groups: ids of the first tokenizer, ``|``, ids of the second; ``;`` between groups."""
-        ends = self.first.tolist()
-        parts = [self.groups[i] for i in self.stretches.tolist()]
-        return [";".join(parts[a:b]) if w else "" for a, b, w in zip(ends, ends[1:], self.whole)]
+        sizes = [np.diff(cuts, prepend=0) for cuts in self.cuts]
+        shown = np.empty(len(self.ids[0]) + len(self.ids[1]), dtype=object)
+        before = [np.repeat(self.cuts[1] - sizes[1], sizes[0]), np.repeat(self.cuts[0], sizes[1])]
+        for ids, cuts, shift, mark in zip(self.ids, self.cuts, before, "|;"):
+            parts = names[","][ids]
+            parts[cuts - 1] = names[mark][ids[cuts - 1]]
+            shown[np.arange(len(ids)) + shift] = parts
+        ends, shown = (self.first[0] + self.first[1]).tolist(), shown.tolist()
+        return ["".join(shown[a:b])[:-1] for a, b in zip(ends, ends[1:])]
 
 
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,55 +156,57 @@ def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
 
 
-def pair_counts(docs: DataFrame, first: str, second: str, text: str) -> DataFrame:
-    """(pair, a, b, n): how many links of all texts join each pair of ids."""
+def pair_counts(encoded: DataFrame, lengths: list[np.ndarray]) -> DataFrame:
+    """(pair, b, n): how many links of all texts join each pair of ids; ``b`` is the second of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        waiting, size = [(keys, counts)], 0
-        for block in blocks(batches, text):
-            found = Aligned(block, aligner(first, second))
-            waiting.append((found.links, found.uses))
-            size += len(found.links)
+        none = np.zeros(0, np.int64)
+        total, waiting, size = (none, none), [], 0
+        for block in blocks(batches, "ids_a"):
+            links = Aligned(block, lengths).links
+            waiting.append((links, np.ones(len(links), np.int64)))
+            size += len(links)
             if size > GATHERED:
-                keys, counts = added_up(*map(np.concatenate, zip(*waiting)))
-                waiting, size = [(keys, counts)], 0
-                if len(keys) > GATHERED:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["pair", "n"])
-                    waiting = [(keys[:0], counts[:0])]
-        keys, counts = added_up(*map(np.concatenate, zip(*waiting)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["pair", "n"])
+                total, waiting, size = added_up(*map(np.concatenate, zip(total, *waiting))), [], 0
+                if len(total[0]) > GATHERED:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, total)], names=["pair", "n"])
+                    total = none, none
+        total = added_up(*map(np.concatenate, zip(total, *waiting)))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, total)], names=["pair", "n"])
 
-    counted = docs.select(F.col(f"`{text}`")).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return counted.select("pair", F.shiftright("pair", 32).alias("a"), F.col("pair").bitwiseAND(2**32 - 1).alias("b"), "n")
+    counted = encoded.select("ids_a", "ids_b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return counted.select("pair", F.col("pair").bitwiseAND(2**32 - 1).alias("b"), "n")
 
 
-def scored(docs: DataFrame, pairs: DataFrame, first: str, second: str, text: str) -> DataFrame:
-    """``docs`` with the columns of ``align_tokens``, as far as links are among ``pairs``."""
+def scored(rows: DataFrame, pairs: DataFrame, lengths: list[np.ndarray], last: bool) -> DataFrame:
+    """``rows`` with ``n_best`` and ``count_sum`` raised by the links among ``pairs``; the ``last`` time, all new columns instead of ids."""
     table = pairs.select("pair", "n", "best").toArrow().sort_by("pair")
-    arrays = tuple(table.column(c).to_numpy() for c in ("pair", "n", "best"))
-    shared = docs.sparkSession.sparkContext.broadcast(arrays)
-
-    def make(block: Block) -> list[pa.Array]:
-        keys, counts, best = shared.value
-        found = Aligned(block, aligner(first, second))
-        at = np.minimum(np.searchsorted(keys, found.links), max(0, len(keys) - 1))
-        here = keys[at] == found.links if len(keys) else np.zeros(len(at), dtype=bool)
-        values = [np.zeros(len(at), dtype=np.int64) for _ in range(2)]
-        values[0][here], values[1][here] = best[at[here]], counts[at[here]]
-        n_a, n_b, n_groups = found.totals
-        n_links = found.total(np.ones(len(at), dtype=np.int64))
-        columns = [n_a, n_b, n_groups, n_links, *map(found.total, values)]
-        return [*map(pa.array, columns), pa.array(found.texts(), pa.string())]
-
-    return add_columns(docs, make, COLUMNS, text)
-
-
-COLUMNS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+    arrays = tuple(table.column(c).to_numpy().astype(np.int64) for c in ("pair", "best", "n"))
+    shared = rows.sparkSession.sparkContext.broadcast(arrays)
+    fields = COLUMNS if last else "ids_a binary, ids_b binary, n_best long, count_sum long"
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(fields)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, *values = shared.value
+        names = {mark: np.array([f"{i}{mark}" for i in range(max(map(len, lengths)))], dtype=object) for mark in ",|;" if last}
+        for block in blocks(batches, "ids_a"):
+            found = Aligned(block, lengths)
+            at = np.searchsorted(keys, found.links)
+            here = np.append(keys, -1)[at] == found.links
+            new = {name: block.column(name) for name in ("row", "ids_a", "ids_b")}
+            for name, value in zip(("n_best", "count_sum"), values):
+                new[name] = block.column(name).to_numpy() + sums(np.append(value, 0)[np.where(here, at, len(keys))], found.link_first)
+            if last:
+                counts = zip(("n_a", "n_b", "n_groups", "n_links"), (*found.first, found.group_first, found.link_first))
+                new |= {name: np.diff(first) for name, first in counts} | {"groups": pa.array(found.texts(names), pa.string())}
+            columns = [new[name] if isinstance(new[name], pa.Array) else pa.array(new[name]) for name in schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return rows.mapInArrow(score, schema)
 
 
 def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text", part_pairs: int = PART_PAIRS) -> DataFrame:
-    """``docs`` with the alignment of two tokenizers' ids over each whole text.
+    """``docs`` without their text, with the alignment of two tokenizers' ids over it.
 
     ``first`` is the path of a byte-level vocabulary, ``second`` that of a
     sentencepiece model; both read the text with one space before it, and special
@@ -240,30 +219,22 @@ def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text", p
     zeros and no groups.  Repeated rows each count.  Other columns pass; those
     named like the new ones are replaced.  An empty table gives an empty one.
     """
-    scratch = Scratch(docs.sparkSession, "alignment")
-    counted = scratch.store(pair_counts(docs, first, second, text), "counted")
+    scratch, lengths = Scratch(docs.sparkSession, "alignment"), encoder(first, second).lengths
+    encoded = scratch.store(encode_both(docs, first, second, text), "encoded")
+    counted = scratch.store(pair_counts(encoded, lengths), "counted")
     most = counted.groupBy("b").agg(F.max("n").alias("most"))
     pairs = scratch.store(counted.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "pairs")
 
-    # With several parts, the row waits in a column of its own while their sums are added.
-    parts = pairs.count() // part_pairs + 1
-    if parts == 1:
-        return scored(docs, pairs, first, second, text)
-    names = [part.split()[0] for part in COLUMNS.split(", ")]
-    passed = [c for c in docs.columns if c.lower() not in names]
-    rest = F.struct(F.struct(*(F.col(f"`{c}`") for c in passed)).alias("row"), *(F.lit(0).cast("long").alias(c) for c in ("best", "sum")))
-    rows = docs.select(rest.alias("rest"), F.col(f"`{text}`").alias("text"))
+    none = F.lit(0).cast("long")
+    rows, parts = encoded.withColumns({"n_best": none, "count_sum": none}), pairs.count() // part_pairs + 1
     for i in range(parts):
-        rows = scored(rows, pairs.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == i), first, second, "text")
-        so_far = {"best": F.col("rest.best") + F.col("n_best"), "sum": F.col("rest.sum") + F.col("count_sum")}
-        rest = F.struct("rest.row", *(column.alias(name) for name, column in so_far.items()))
-        rows = scratch.store(rows.withColumn("rest", rest), f"scored-{i}")
-        if i:
-            scratch.drop(f"scored-{i - 1}")
-    new = {"n_best": F.col("rest.best"), "count_sum": F.col("rest.sum")}
-    return rows.select(
-        *(F.col("rest.row").getField(c).alias(c) for c in passed), *(new.get(name, F.col(name)).alias(name) for name in names)
-    )
+        part = pairs.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == i)
+        rows = scored(rows, part, lengths, last=i == parts - 1)
+        if i < parts - 1:
+            rows = scratch.store(rows, f"scored-{i}")
+    new = [field.name for field in StructType.fromDDL(COLUMNS)]
+    passed = [c for c in docs.columns if c != text and c.lower() not in new]
+    return rows.select(*(F.col("row").getField(c).alias(c) for c in passed), *new)
 
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:

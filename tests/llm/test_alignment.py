@@ -64,15 +64,15 @@ def test_equals_whole_texts_aligned_by_hand(spark, texts, part_pairs):
         most[b] = max(most[b], n)
     for i, (a, b, groups, links) in enumerate(want):
         r = rows[i]
-        assert (r.text, r.n_a, r.n_b, r.groups) == (texts[i], len(a), len(b), groups)
+        assert (r.n_a, r.n_b, r.groups) == (len(a), len(b), groups)
         assert (r.n_groups, r.n_links) == (groups.count("|"), len(links))
         assert (r.n_best, r.count_sum) == (sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links))
 
 
 def test_clashing_columns_and_empty_tables(spark):
-    names = ["row", "rest", "pair", "n_a", "best"]
+    names = ["row", "ids_a", "pair", "n_a", "best"]
     df = spark.createDataFrame([("two words", *range(5))], ["text", *names])
     for part_pairs in (4_000_000, 1):
         row = align_tokens(df, *PATHS, part_pairs=part_pairs).first()
-        assert (row.text, row["row"], row.rest, row.pair, row.n_a, row.best) == ("two words", 0, 1, 2, 2, 4)
+        assert (row["row"], row.ids_a, row.pair, row.n_a, row.best) == (0, 1, 2, 2, 4)
         assert align_tokens(df.limit(0), *PATHS, part_pairs=part_pairs).count() == 0
