@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ from pitwall.llm.textblocks import Block, blocks, sums
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Pair counts that are broadcast at once.
 PART_PAIRS = 4_000_000
-#: Stretches of text whose ids a task remembers, and links that it gathers before adding them up.
-REMEMBERED, GATHERED = 300_000, 2_000_000
+#: Stretches of text after which a task forgets those that it hasn't met again, and links that it gathers before adding them up.
+REMEMBERED, GATHERED = 150_000, 1_000_000
 
 #: A space or line break, and all up to the next one that follows something other than white space.
 STRETCHES = re.compile(r"[ \n]\s*(?:\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?)?")
@@ -44,15 +46,27 @@ STRETCHES = re.compile(r"[ \n]\s*(?:\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?)?")
 COLUMNS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
-class Encoder(dict):
-    """From stretches of text to their ids by both tokenizers, packed; None if either loses text.
+def packed(lists: list[list[int]]) -> list[bytes]:
+    """Each list of ids as 32-bit integers."""
+    whole = array("i", chain.from_iterable(lists)).tobytes()
+    ends = [0, *accumulate(4 * len(ids) for ids in lists)]
+    return [whole[a:b] for a, b in pairwise(ends)]
+
+
+class Encoder:
+    """Both tokenizers' ids of whole texts, put together from those of stretches of text.
 
     No piece of the second vocabulary has a space or line break after another
     character, and the first splits texts there, so stretches are encoded alone.
     """
 
     def __init__(self, first: str, second: str):
-        super().__init__()
+        #: Packed ids by stretch, and the stretches of which either tokenizer loses a part.
+        self.ids_a: dict[str, bytes] = {}
+        self.ids_b: dict[str, bytes] = {}
+        self.older = self.ids_a, self.ids_b
+        self.lossy: set[str] = set()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.first = tokenizers.Tokenizer.from_file(first)
         self.first.encode_special_tokens = True
         self.first.no_truncation()
@@ -74,27 +88,35 @@ class Encoder(dict):
             lengths[list(table)] = list(map(len, table.values()))
         self.letter = len(self.second.encode("a"))
 
-    def learn(self, stretches: list[str]) -> None:
-        new = [s for s in dict.fromkeys(stretches) if s not in self]
+    def learn(self, new: list[str]) -> None:
         if not new:
             return
         # The library puts a space before each text; what can't spare one goes behind a letter.
         spare = [s[0] == " " and s.strip(" ") != "" for s in new]
         second = self.second.encode([s[1:] if one else "a" + s for s, one in zip(new, spare)], num_threads=1)
-        for stretch, a, b, one in zip(new, self.first.encode_batch(new, add_special_tokens=False), second, spare):
-            a, b, text = a.ids, b if one else b[self.letter :], stretch.encode()
-            whole = b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b])
-            self[stretch] = (array("i", a).tobytes(), array("i", b).tobytes()) if whole else None
+        second = [ids if one else ids[self.letter :] for ids, one in zip(second, spare)]
+        first = [encoded.ids for encoded in self.first.encode_batch(new, add_special_tokens=False)]
+        self.ids_a.update(zip(new, packed(first)))
+        self.ids_b.update(zip(new, packed(second)))
+        for ids, table in ((first, self.bytes_a), (second, self.bytes_b)):
+            if b"".join([table[i] for some in ids for i in some]) != "".join(new).encode():
+                given = (b"".join([table[i] for i in some]) for some in ids)
+                self.lossy.update(stretch for stretch, text in zip(new, given) if text != stretch.encode())
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Both tokenizers' packed ids of each text with a space before it; none if either loses text."""
-        if len(self) > REMEMBERED:
-            self.clear()
+        if len(self.ids_a) > REMEMBERED:
+            self.older = self.ids_a, self.ids_b
+            self.ids_a, self.ids_b = {}, {}
         parted = [(STRETCHES.findall(" " + t) if self.splits else [" " + t]) if t else [] for t in texts]
-        self.learn([s for stretches in parted for s in stretches])
-        found = [[self[s] for s in stretches] for stretches in parted]
-        found = [[] if None in pairs else pairs for pairs in found]
-        return [b"".join([p[0] for p in pairs]) for pairs in found], [b"".join([p[1] for p in pairs]) for pairs in found]
+        new = set(chain.from_iterable(parted)) - self.ids_a.keys()
+        again = new & self.older[0].keys()
+        for known, older in zip((self.ids_a, self.ids_b), self.older):
+            known.update(zip(again, map(older.__getitem__, again)))
+        self.learn(list(new - again))
+        if self.lossy:
+            parted = [stretches if self.lossy.isdisjoint(stretches) else [] for stretches in parted]
+        return tuple([b"".join(map(known.__getitem__, stretches)) for stretches in parted] for known in (self.ids_a, self.ids_b))
 
 
 @functools.lru_cache(maxsize=1)
@@ -160,6 +182,7 @@ def pair_counts(encoded: DataFrame, lengths: list[np.ndarray]) -> DataFrame:
     """(pair, b, n): how many links of all texts join each pair of ids; ``b`` is the second of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # this worker may have encoded before, and needs the memory now
         none = np.zeros(0, np.int64)
         total, waiting, size = (none, none), [], 0
         for block in blocks(batches, "ids_a"):
