@@ -1,7 +1,7 @@
 """Alignment of two tokenizers' ids over the same text.
 
 Token ends, counted in bytes, are put into a dictionary from end to index for
-each tokenizer.  The ends that both have, in order, cut the two id lists into
+each tokenizer; as ends are small whole numbers, it is an array.  The ends that both have, in order, cut the two id lists into
 groups that span the same bytes, and inside a group two tokens are linked if
 their bytes overlap.  Links are counted over all texts by pair of ids, so each
 link can say how common its pair is and whether its second id has a more common
@@ -147,14 +147,17 @@ class Aligned:
         self.ids = [b.data.view(np.int32).astype(np.int64) for b in both]
         self.first = [b.offsets // 4 for b in both]
         ends = [np.cumsum(table[ids]) for table, ids in zip(lengths, self.ids)]
-        index = [dict(zip(e.tolist(), range(1, len(e) + 1))) for e in ends]
-        common = sorted(index[0].keys() & index[1].keys())
+        #: The dictionaries: at each end, how many tokens end there or before, or 0 if none ends there.
+        index = [np.zeros(int(ends[0][-1]) + 1 if len(ends[0]) else 1, np.int32) for _ in ends]
+        for places, e in zip(index, ends):
+            places[e] = np.arange(1, len(e) + 1)
+        common = np.flatnonzero((index[0] > 0) & (index[1] > 0))
         #: Where each group ends in either list of ids.
-        self.cuts = [np.fromiter(map(i.__getitem__, common), np.int64, len(common)) for i in index]
+        self.cuts = [places[common].astype(np.int64) for places in index]
         self.group_first = np.searchsorted(self.cuts[0], self.first[0], side="right")
         # The bytes between neighbouring ends of either kind lie in one token of each, which makes one link.
-        pieces = np.sort(np.concatenate([ends[0], np.delete(ends[1], self.cuts[1] - 1)]))
-        a, b = (ids[np.searchsorted(e, pieces)] for ids, e in zip(self.ids, ends))
+        pieces = np.flatnonzero((index[0] > 0) | (index[1] > 0))
+        a, b = (ids[np.cumsum(places > 0)[pieces - 1]] for ids, places in zip(self.ids, index))
         self.links = a << 32 | b
         self.link_first = self.first[0] + self.first[1] - self.group_first
 
@@ -186,9 +189,8 @@ def pair_counts(encoded: DataFrame, lengths: list[np.ndarray]) -> DataFrame:
         none = np.zeros(0, np.int64)
         total, waiting, size = (none, none), [], 0
         for block in blocks(batches, "ids_a"):
-            links = Aligned(block, lengths).links
-            waiting.append((links, np.ones(len(links), np.int64)))
-            size += len(links)
+            waiting.append(np.unique(Aligned(block, lengths).links, return_counts=True))
+            size += len(waiting[-1][0])
             if size > GATHERED:
                 total, waiting, size = added_up(*map(np.concatenate, zip(total, *waiting))), [], 0
                 if len(total[0]) > GATHERED:

@@ -142,7 +142,7 @@ def searched(rows: DataFrame, anchors: DataFrame, books: dict[int, list[np.ndarr
 
     def ask(dims: int, index: MultiIndex) -> Iterator[tuple]:
         for anchor, windows in shared.value[0].get(dims, ()):
-            q, label = windows["x"].iloc[0], windows["label"].iloc[0]
+            q, label = np.array(windows["x"].iloc[0]), windows["label"].iloc[0]
             if negatives:
                 bars = windows["bar"].tolist()
                 ranges = [(-(-LEAST_PERCENT * bar // 100), bar) for bar in bars]
