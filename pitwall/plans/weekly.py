@@ -15,6 +15,7 @@ requested one, in date order.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,9 @@ from pitwall.datasets import (
     Dataset,
 )
 from pitwall.functions.columns import drop_time
+from pitwall.operators.differences import changed_rows
 from pitwall.operators.merge import merge_columns, upsert_all, without_reload
+from pitwall.operators.quality import column_profile
 from pitwall.plans import derived
 from pitwall.plans.audits import split_results
 from pitwall.plans.ingest import fact_batch, shape_drop
@@ -357,6 +360,17 @@ def ingest_batch(spark: SparkSession, raw_root: str, file_date: str = LAST_DROP)
     return house.row_counts(PROCESSED_TABLES)
 
 
+def loaded_columns(spark: SparkSession, raw_root, file_date: str = LAST_DROP) -> DataFrame:
+    """A profile of every column of the eight processed tables after loading every
+    drop up to ``file_date``; equal profiles show that two sources hold the same values."""
+    house = _open(spark, raw_root)
+    _replay(house, file_date, lambda d, first: house.ingest(d, fresh=first))
+    profiles = [
+        column_profile(house.store.read(name)).select(F.lit(name).alias("table_name"), "*") for name in PROCESSED_TABLES
+    ]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 _RESULTS_AND_DIMENSIONS = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS)
 
 
@@ -401,6 +415,26 @@ def team_standings_table(spark: SparkSession, raw_root: str, last_drop: str = LA
     return house.store.read("team_standings")
 
 
+def standings_changes(spark: SparkSession, raw_root, file_date: str = LAST_DROP) -> DataFrame:
+    """What one drop changed in the driver standings: new rows, and rows of any season
+    whose points, wins or rank differ from those after the drop before it."""
+    house = _open(spark, raw_root)
+    before = None
+    for i, drop in enumerate(drops_up_to(spark, raw_root, file_date, _RESULTS_AND_DIMENSIONS)):
+        if drop == file_date and i:
+            house.store.read("driver_standings").write.parquet(f"{house.store.root}/standings_before")
+            before = spark.read.schema(derived.DRIVER_STANDINGS_SCHEMA).parquet(f"{house.store.root}/standings_before")
+        house.ingest(drop, i == 0, _RESULTS_AND_DIMENSIONS)
+        house.refresh_race_results(drop, i == 0)
+        house.refresh_standings(drop, i == 0)
+    after = house.store.read("driver_standings")
+    if before is None:
+        # The first drop has nothing before it; a drop that brought nothing changed nothing.
+        before = after.where(F.lit(drop != file_date))
+    changes = changed_rows(before, after, derived.DRIVER_STANDINGS_KEYS, ["total_points", "wins", "rank"])
+    return changes.withColumnsRenamed({"total_points_before": "points_before", "total_points_after": "points_after"})
+
+
 def calculated_results_table(spark: SparkSession, raw_root: str, last_drop: str = LAST_DROP) -> DataFrame:
     """Stored calculated results after processing every drop up to ``last_drop``."""
     house = _presentation_house(spark, raw_root, last_drop, False, False, True)
