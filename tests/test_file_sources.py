@@ -76,7 +76,7 @@ def test_files_read_back_as_the_landed_rows(spark, small_dir, drop_root, name):
     got = read_raw(spark, DropFolders(drop_root), dataset).drop("landed_at")
     want = read_raw(spark, small_dir, dataset).filter(F.col("file_date").isin(*DROPS)).drop("landed_at")
     if dataset.name in ("circuits", "races", "lap_times"):
-        # CSV cannot tell an empty string from a missing value.
+        # This writer leaves out the quotes by which an empty text differs from a missing value.
         got = got.na.replace("", None)
         want = want.na.replace("", None)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
