@@ -95,7 +95,7 @@ class Encoder:
         spare = [s[0] == " " and s.strip(" ") != "" for s in new]
         second = self.second.encode([s[1:] if one else "a" + s for s, one in zip(new, spare)], num_threads=1)
         second = [ids if one else ids[self.letter :] for ids, one in zip(second, spare)]
-        first = [encoded.ids for encoded in self.first.encode_batch(new, add_special_tokens=False)]
+        first = [encoded.ids for encoded in self.first.encode_batch_fast(new, add_special_tokens=False)]
         self.ids_a.update(zip(new, packed(first)))
         self.ids_b.update(zip(new, packed(second)))
         for ids, table in ((first, self.bytes_a), (second, self.bytes_b)):
