@@ -4,14 +4,18 @@
    sets are represented by their smallest document.
 2. Texts that agree on a band belong to one family.  The number of bands keeps
    the chance that a pair at the threshold shares none below ``MISS``.
-3. Inside a family, signatures are compared batch by batch.  A pair is dropped
-   once the posterior chance that it reaches the threshold is below ``MISS``;
-   the shingle sets of the others are compared in full.
-4. Components of the confirmed links name the groups.
-
-Families of many different texts are cut into blocks, and each pair of blocks is
-a task's work, so no family has to fit into one task.  A block reports links that
-join its texts, at most one fewer than it has texts, and never all pairs.
+3. Every text is compared in full with its family's smallest text, the pivot.
+   Most near copies are joined by this, one comparison each.
+4. The texts that are left are compared with all others of their family.  The
+   signatures are read batch by batch; a pair is dropped once the posterior chance
+   that it reaches the threshold is below ``MISS``, and the shingle sets of the
+   others are compared in full.
+5. Components of the confirmed links name the groups.
+
+The texts of step 4 are cut into blocks, and each pair of blocks is a task's work,
+so no family has to fit into one task.  Two blocks of texts that their pivot has
+joined need no comparison.  A pair of blocks reports links that join its texts, at
+most one fewer than it has texts, and never all pairs.
 """
 
 from __future__ import annotations
@@ -121,9 +125,14 @@ def likely_pairs(signatures: np.ndarray, side: np.ndarray, similarity: float) ->
     return np.stack([a, b], axis=1)
 
 
-def confirmed_links(sets: list[np.ndarray], pairs: np.ndarray, similarity: Fraction) -> Iterator[tuple[int, int]]:
-    """Links among ``pairs`` that join texts not yet joined, confirmed on whole (sorted) sets."""
-    root = list(range(len(sets)))
+def confirmed_links(
+    sets: list[np.ndarray], joined: np.ndarray, pairs: np.ndarray, similarity: Fraction
+) -> Iterator[tuple[int, int]]:
+    """Links among ``pairs`` that join texts not yet joined, confirmed on whole (sorted) sets.
+
+    The texts marked in ``joined`` are joined with each other from the start.
+    """
+    root = np.where(joined, np.argmax(joined), np.arange(len(sets))).tolist()
 
     def find(x: int) -> int:
         while root[x] != x:
@@ -164,8 +173,8 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
         yield pa.Table.from_batches(waiting)
 
 
-def family_links(members: DataFrame, length: int, similarity: Fraction) -> DataFrame:
-    """Links (a, b) that join the texts of each family; ``members`` has doc_id, text, family and parts."""
+def shingle_sets(members: DataFrame, length: int, similarity: Fraction) -> DataFrame:
+    """``members`` with their short ``signature`` and sorted set of ``shingles`` instead of their text."""
     bands = band_count(float(similarity))
 
     def sets(block: Block) -> list[pa.Array]:
@@ -178,29 +187,56 @@ def family_links(members: DataFrame, length: int, similarity: Fraction) -> DataF
             pa.ListArray.from_arrays(pa.array(found.first.astype(np.int32)), pa.array(ordered.view(np.int64))),
         ]
 
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     known = add_columns(members, sets, "signature binary, shingles array<long>").drop("text")
-    dealt = known.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return known.withColumn("row", F.monotonically_increasing_id())
+
+
+def compared_with_pivots(known: DataFrame, pivots: DataFrame, similarity: Fraction) -> DataFrame:
+    """(row, doc_id, family, joined): whether each text is linked with its family's pivot; the pivot itself is."""
+    common = F.size(F.array_intersect("shingles", "pivot"))
+    either = F.size("shingles") + F.size("pivot") - common
+    return known.join(pivots, "family").select(
+        "row", "doc_id", "family", (common * similarity.denominator >= either * similarity.numerator).alias("joined")
+    )
+
+
+def block_counts(compared: DataFrame) -> DataFrame:
+    """Per family with texts that its pivot hasn't joined: how many blocks they fill (``open``), and the others (``closed``)."""
+    blocks = lambda condition: F.ceil(F.count_if(condition) / BLOCK_TEXTS).cast("int")
+    counts = compared.groupBy("family").agg(blocks(~F.col("joined")).alias("open"), blocks(F.col("joined")).alias("closed"))
+    return counts.where("open > 0")
+
+
+def block_links(known: DataFrame, compared: DataFrame, counts: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links (a, b) that join the texts their pivot hasn't joined with others of their family."""
+    # Open texts lie in the first blocks and meet all of them, joined ones in the last and meet only open ones.
+    some = lambda parts: F.pmod(F.xxhash64("row"), F.col(parts)).cast("int")
+    part = F.when(F.col("joined"), F.col("open") + some("closed")).otherwise(some("open"))
+    partners = F.when(F.col("joined"), F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    placed = compared.join(counts, "family").select("row", "joined", part.alias("part"), partners.alias("partners"))
+    dealt = known.join(placed, "row").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     dealt = dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
     keys = ["family", "low", "high"]
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, keys):
-            if len(group) < 2:
+            together = group.combine_chunks()
+            ids = together.column("doc_id").to_numpy()
+            rows = np.frombuffer(b"".join(together.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+            side = together.column("part").to_numpy() == together.column("high").to_numpy()
+            two_blocks = together.column("low")[0] != together.column("high")[0]
+            if two_blocks and (side.all() or not side.any()):
                 continue
-            joined = group.combine_chunks()
-            ids = joined.column("doc_id").to_numpy()
-            rows = np.frombuffer(b"".join(joined.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-            side = joined.column("part").to_numpy() == joined.column("high").to_numpy()
             pairs = likely_pairs(rows, side, float(similarity))
             if len(pairs):
-                whole = [x.values.to_numpy().view(np.uint64) for x in joined.column("shingles")]
-                found = list(confirmed_links(whole, pairs, similarity))
+                whole = [x.values.to_numpy().view(np.uint64) for x in together.column("shingles")]
+                joined = together.column("joined").to_numpy()
+                found = list(confirmed_links(whole, joined, pairs, similarity))
                 if found:
                     a, b = np.array(found).T
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
-    dealt = dealt.select(*keys, "part", "doc_id", "signature", "shingles")
+    dealt = dealt.select(*keys, "part", "joined", "doc_id", "signature", "shingles")
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "a long, b long")
 
 
@@ -229,10 +265,17 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: str = "0
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = banded.join(hubs, "band").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     families = scratch.store(connected_components(near, scratch, "families"), "families")
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))
-    members = families.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("family"), "parts")
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
-    links = scratch.store(family_links(texts, length, share), "links")
+    members = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+    # Members grow with the input, so their texts are shuffled to them at any size.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
+    known = scratch.store(shingle_sets(texts, length, share), "sets")
+    # Tables are stored before joins on the family, so that Spark may split large families.
+    pivots = known.where("doc_id = family").groupBy("family").agg(F.min_by("shingles", "row").alias("pivot"))
+    compared = scratch.store(compared_with_pivots(known, scratch.store(pivots, "pivots"), share), "compared")
+    counts = scratch.store(block_counts(compared), "counts")
+    by_pivot = compared.where("joined AND doc_id <> family").select(F.col("doc_id").alias("a"), F.col("family").alias("b"))
+    links = scratch.store(by_pivot.unionByName(block_links(known, compared, counts, share)), "links")
+    scratch.drop("sets")
 
     joined = scratch.store(connected_components(links, scratch, "groups"), "groups")
     named_groups = classes.select(*key, F.col("doc_id").alias("id")).join(joined, "id", "left")

@@ -77,6 +77,15 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), root[i]) for i in range(len(sets))}
 
 
+def test_chains_of_near_copies_are_joined_beyond_their_first_text(documents):
+    # Each text changes one more word of the one before it, so most are far from the first; the blocks hold several of them.
+    words = [f"w{i}" for i in range(150)]
+    chain = [" ".join([*(f"x{j}" for j in range(i)), *words[i:]]) for i in range(150)]
+    other = [" ".join([*words[:75], *(f"y{j}" for j in range(75))])]
+    rows = near_duplicates.near_duplicate_groups(documents(chain + other), length=3, similarity="0.85").collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: 0 if i < 150 else 150 for i in range(151)}
+
+
 def test_shards_hold_every_row_once_and_evenly(documents, texts):
     rows = shards.shuffled_shards(documents(texts), shards=4, bucket_bytes=4000).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
