@@ -39,6 +39,8 @@ FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PART_PAIRS = 4_000_000
 #: Stretches of text after which a task forgets those that it hasn't met again, and links that it gathers before adding them up.
 REMEMBERED, GATHERED = 150_000, 1_000_000
+#: Stretches that are encoded at once, and rows of text or ids that Spark hands to a task at once.
+LEARNED, HANDED = 4_000, 2_000
 
 #: A space or line break, and all up to the next one that follows something other than white space.
 STRETCHES = re.compile(r"[ \n]\s*(?:\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?)?")
@@ -89,8 +91,6 @@ class Encoder:
         self.letter = len(self.second.encode("a"))
 
     def learn(self, new: list[str]) -> None:
-        if not new:
-            return
         # The library puts a space before each text; what can't spare one goes behind a letter.
         spare = [s[0] == " " and s.strip(" ") != "" for s in new]
         second = self.second.encode([s[1:] if one else "a" + s for s, one in zip(new, spare)], num_threads=1)
@@ -113,7 +113,9 @@ class Encoder:
         again = new & self.older[0].keys()
         for known, older in zip((self.ids_a, self.ids_b), self.older):
             known.update(zip(again, map(older.__getitem__, again)))
-        self.learn(list(new - again))
+        unknown = list(new - again)
+        for i in range(0, len(unknown), LEARNED):
+            self.learn(unknown[i : i + LEARNED])
         if self.lossy:
             parted = [stretches if self.lossy.isdisjoint(stretches) else [] for stretches in parted]
         return tuple([b"".join(map(known.__getitem__, stretches)) for stretches in parted] for known in (self.ids_a, self.ids_b))
@@ -212,6 +214,7 @@ def scored(rows: DataFrame, pairs: DataFrame, lengths: list[np.ndarray], last: b
     schema = StructType([rows.schema["row"], *StructType.fromDDL(fields)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()
         keys, *values = shared.value
         names = {mark: np.array([f"{i}{mark}" for i in range(max(map(len, lengths)))], dtype=object) for mark in ",|;" if last}
         for block in blocks(batches, "ids_a"):
@@ -244,6 +247,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text", p
     zeros and no groups.  Repeated rows each count.  Other columns pass; those
     named like the new ones are replaced.  An empty table gives an empty one.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", HANDED)  # texts may be long
     scratch, lengths = Scratch(docs.sparkSession, "alignment"), encoder(first, second).lengths
     encoded = scratch.store(encode_both(docs, first, second, text), "encoded")
     counted = scratch.store(pair_counts(encoded, lengths), "counted")
