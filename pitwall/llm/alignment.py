@@ -32,15 +32,15 @@ from pyspark.sql.types import StructType
 
 from pitwall.llm.byte_pair import _byte_characters, tokenizer_path
 from pitwall.llm.components import Scratch
-from pitwall.llm.textblocks import Block, blocks, sums
+from pitwall.llm.textblocks import Block, blocks, hand_few_rows, sums
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Pair counts that are broadcast at once.
 PART_PAIRS = 4_000_000
 #: Stretches of text after which a task forgets those that it hasn't met again, and links that it gathers before adding them up.
 REMEMBERED, GATHERED = 150_000, 1_000_000
-#: Stretches that are encoded at once, and rows of text or ids that Spark hands to a task at once.
-LEARNED, HANDED = 4_000, 2_000
+#: Stretches that are encoded at once.
+LEARNED = 4_000
 
 #: A space or line break, and all up to the next one that follows something other than white space.
 STRETCHES = re.compile(r"[ \n]\s*(?:\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?)?")
@@ -247,7 +247,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text", p
     zeros and no groups.  Repeated rows each count.  Other columns pass; those
     named like the new ones are replaced.  An empty table gives an empty one.
     """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", HANDED)  # texts may be long
+    hand_few_rows(docs.sparkSession)
     scratch, lengths = Scratch(docs.sparkSession, "alignment"), encoder(first, second).lengths
     encoded = scratch.store(encode_both(docs, first, second, text), "encoded")
     counted = scratch.store(pair_counts(encoded, lengths), "counted")

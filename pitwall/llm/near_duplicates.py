@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import Scratch, connected_components
-from pitwall.llm.textblocks import Block, Sequence, Words, add_columns, mix, owners
+from pitwall.llm.textblocks import Block, Sequence, Words, add_columns, hand_few_rows, mix, owners
 
 BAND_ROWS = 6
 MISS = 1e-5
@@ -252,6 +252,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, similarity: str = "0
     empty one.
     """
     spark, share = docs.sparkSession, Fraction(similarity)
+    hand_few_rows(spark)
     scratch = Scratch(spark, "near-duplicates")
     measured = scratch.store(measure(docs, length, float(share)), "measured")
     key = ["set_a", "set_b", "n_shingles"]

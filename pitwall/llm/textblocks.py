@@ -18,11 +18,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
+#: Rows that Spark hands to a Python worker at once, where texts are long.
+HANDED_ROWS = 2_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -142,6 +144,11 @@ def covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def hand_few_rows(spark: SparkSession) -> None:
+    """Bound the memory of batches of long texts, in the JVM and in Python workers, for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", HANDED_ROWS)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[Block]:
     """Cut record batches into blocks of whole texts of about ``BLOCK_BYTES``."""
     for batch in batches:
