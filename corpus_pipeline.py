@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import byte_pair, mixing, near_duplicates, quality_rules, recompression
 from pitwall.llm.components import Scratch
+from pitwall.llm.textblocks import hand_few_rows
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or lie outside their language's perplexity band."""
+    hand_few_rows(spark)
     return quality_rules.judge(docs).where("kept").select(COLUMNS)
 
 
