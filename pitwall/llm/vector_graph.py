@@ -1,7 +1,10 @@
 """Near-duplicate vectors by a pruned neighbour graph over overlapping shards.
 
+Equal vectors are one node of the graph, so copies cost no comparisons.
+
 1. Cluster centres are fitted on a bounded sample of each label, and every vector
-   joins the shards of its nearest few centres, so neighbours share one.
+   joins the shards of its nearest few centres, so neighbours share one.  There are
+   more centres for more vectors, so shards keep their size.
 2. Each shard links vectors in range and prunes robustly: a link goes if a
    nearer neighbour is nearer to its end.  What stays still joins all that is in
    range of each other.  The shards' adjacency lists are united.
@@ -28,9 +31,12 @@ from pitwall.llm.near_duplicates import groups
 
 SIMILARITY = 0.93
 OVERLAP = 3
-BLOCK_VECTORS = 128
-#: Vectors that centres are fitted on, vectors for each centre in that sample, and audited vectors.
-SAMPLE, PER_CENTRE, AUDITED = 20_000, 100, 256
+#: Vectors of a block; each is sent once for every block of its group, so small blocks cost disk.
+BLOCK_VECTORS = 1024
+#: Vectors that centres are fitted on, the fewest of them for each centre, and audited vectors.
+SAMPLE, SAMPLED_PER_CENTRE, AUDITED = 20_000, 5, 256
+#: Vectors for each centre among all, as long as the sample can tell so many centres apart.
+PER_CENTRE = 250
 
 Centres = dict[tuple[int, int], np.ndarray]
 
@@ -51,10 +57,11 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 def fit_centres(vectors: DataFrame) -> Centres:
     """Centres by label and dimension, fitted on at most ``SAMPLE`` vectors in the order of a hash."""
     rows = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
+    per_centre = max(SAMPLED_PER_CENTRE, PER_CENTRE * len(rows) // max(1, vectors.count()))
     centres: Centres = {}
     for key, group in rows.groupby(["label", "dims"]):
         points = np.stack(group["unit"].to_numpy())
-        chosen = points[: max(1, len(points) // PER_CENTRE)].copy()
+        chosen = points[: max(1, len(points) // per_centre)].copy()
         for _ in range(5):
             nearest = (points @ chosen.T).argmax(axis=1)
             for c in np.unique(nearest):
@@ -88,14 +95,14 @@ def assign_shards(vectors: DataFrame, centres: Centres, overlap: int) -> DataFra
     return vectors.mapInArrow(assign, f"{', '.join(f'{c} {t}' for c, t in vectors.dtypes)}, shard long")
 
 
-def blocked(vectors: DataFrame, keys: list[str]) -> DataFrame:
+def blocked(vectors: DataFrame, keys: list[str], *carried: str) -> DataFrame:
     """Deal each group's vectors to blocks so that any two of them meet in exactly one."""
     sizes = vectors.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     dealt = vectors.join(sizes, keys).withColumn("part", part)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = dealt.select(
-        *keys, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "vec_id", "unit"
+        *keys, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "vec_id", "unit", *carried
     )
     return dealt.repartition(*keys, "low", "high").sortWithinPartitions(*keys, "low", "high")
 
@@ -134,15 +141,18 @@ def pruned_links(vectors: DataFrame, similarity: float) -> DataFrame:
 
 
 def count_links(members: DataFrame, similarity: float) -> DataFrame:
-    """(vec_id, n_links) over all pairs within each ``component``."""
+    """(vec_id, n): how many other vectors each node's are linked with, ``copies`` for each node in range,
+    over all pairs within each ``component``."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["component", "low", "high"]):
             ids, _, linked = in_range(group, similarity)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(axis=1).astype(np.int64))], names=["vec_id", "n"])
+            n = linked @ group.column("copies").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], names=["vec_id", "n"])
 
-    per_block = blocked(members, ["component"]).mapInArrow(counts, "vec_id long, n long")
-    return per_block.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    per_block = blocked(members, ["component"], "copies").mapInArrow(counts, "vec_id long, n long")
+    copies = members.select("vec_id", (F.col("copies") - 1).alias("n"))
+    return per_block.unionByName(copies).groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
 def audit(vectors: DataFrame, counted: DataFrame, similarity: float) -> float:
@@ -179,13 +189,22 @@ def vector_groups(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """
     scratch = Scratch(vectors.sparkSession, "vector-groups")
     units = scratch.store(unit_vectors(vectors), "units")
-    centres, overlap = fit_centres(units), OVERLAP
+    same = ["label", "dims", "unit"]
+    nodes = units.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    held = units.join(nodes.withColumnRenamed("vec_id", "first"), same).select("vec_id", "node", "first")
+    held = scratch.store(held, "held")
+    copies = held.where("vec_id <> first").select(F.col("first").alias("a"), F.col("vec_id").alias("b"))
+    centres, overlap = fit_centres(nodes.select("vec_id", *same)), OVERLAP
     most = max([1, *map(len, centres.values())])
     while True:
-        graph = scratch.store(pruned_links(assign_shards(units, centres, overlap), similarity), f"links-{overlap}")
+        links = pruned_links(assign_shards(nodes.select("vec_id", *same), centres, overlap), similarity)
+        graph = scratch.store(links.unionByName(copies), f"links-{overlap}")
         joined = connected_components(graph, scratch, f"groups-{overlap}").withColumnRenamed("id", "vec_id")
-        members = units.join(joined, "vec_id").select("vec_id", "unit", "component")
-        counted = scratch.store(count_links(members, similarity).join(joined, "vec_id"), f"counted-{overlap}")
+        members = nodes.join(joined, "vec_id").select(F.col("node").alias("vec_id"), "unit", "copies", "component")
+        per_node = count_links(members, similarity).withColumnRenamed("vec_id", "node")
+        per_vector = held.join(per_node, "node").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+        counted = scratch.store(per_vector.join(joined, "vec_id"), f"counted-{overlap}")
         if overlap >= most or audit(units, counted, similarity) >= 1.0:
             break
         overlap *= 2

@@ -171,6 +171,39 @@ def test_vectors_are_linked_within_labels(spark):
     assert found == {i: (2, 0, i == 0) if i in (0, 1, 9) else (0, i, True) for i in range(10)}
 
 
+def test_vector_groups_equal_all_pairs_and_list_no_pairs_of_copies(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    middles = rng.normal(size=(60, 16))
+    points = np.concatenate([np.repeat(middles, 40, axis=0) + rng.normal(size=(2400, 16)) * 0.25, np.repeat(middles[:1], 600, axis=0)])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = units @ units.T >= vector_graph.SIMILARITY
+    root = np.arange(len(points))
+    while True:
+        lower = np.where(linked, root[None, :], len(root)).min(axis=1)
+        if (lower == root).all():
+            break
+        root = lower
+    vectors = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_graph.vector_groups(vectors).collect()}
+    assert found == {i: (int(linked[i].sum()) - 1, int(root[i])) for i in range(len(points))}
+
+    sizes = []
+    store = vector_graph.Scratch.store
+
+    def counting(scratch, df, name):
+        stored = store(scratch, df, name)
+        if name.startswith("links"):
+            sizes.append(stored.count())
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(vector_graph.Scratch, "store", counting)
+        vector_graph.vector_groups(vectors.where("vec_id >= 2400")).count()
+    assert sizes == [599]
+
+
 def test_page_text_leaves_boilerplate_out(spark):
     notice = "<div>All rights to these pages belong to the people who wrote them, see the terms of use.</div>"
     pages = [
