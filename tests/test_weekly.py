@@ -62,6 +62,18 @@ def test_untouched_partitions_keep_their_files(spark, medium_dir):
     assert kept and kept <= files_after
 
 
+def test_race_partitions_grow_far_slower_than_races(spark):
+    from pyspark.sql import functions as F
+
+    from pitwall.tables import race_partition
+
+    parts = spark.range(3_000_000).groupBy(race_partition(F.col("id")).alias("part")).agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")
+    ).orderBy("part").collect()
+    assert [p.part for p in parts] == list(range(len(parts))) and len(parts) < 200
+    assert all(p.high - p.low + 1 == p.n and p.n <= 3_000_000 / 16 for p in parts)
+
+
 def _brute_force_standings(rr_after: dict[str, pd.DataFrame], drops: list[str]) -> dict:
     """Replay the standings rule in plain pandas."""
     table: dict = {}
