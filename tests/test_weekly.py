@@ -74,6 +74,13 @@ def test_race_partitions_grow_far_slower_than_races(spark):
     assert all(p.high - p.low + 1 == p.n and p.n <= 3_000_000 / 16 for p in parts)
 
 
+def test_facts_are_shuffled_once_for_reports_by_race(spark, small_dir):
+    from pitwall.plans.analytics import overtakes_per_lap
+
+    plan = overtakes_per_lap(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def _brute_force_standings(rr_after: dict[str, pd.DataFrame], drops: list[str]) -> dict:
     """Replay the standings rule in plain pandas."""
     table: dict = {}
