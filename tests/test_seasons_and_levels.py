@@ -88,6 +88,13 @@ def test_csv_keeps_blanks_quotes_line_breaks_and_empty_text(spark, tmp_path):
     spark.sql("DROP DATABASE kept_text CASCADE")
 
 
+def test_temporary_views_are_no_drops(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE no_drops LOCATION '{tmp_path}/tables'")
+    spark.range(1).createOrReplaceTempView("passing_view")
+    assert RawTables("no_drops").drops(spark) == []
+    spark.catalog.dropTempView("passing_view")
+
+
 def test_column_profile(spark):
     df = spark.createDataFrame([("é a", 1.5, None), (None, 2.0, None)], "a string, b float, c date")
     assert [tuple(r) for r in column_profile(df).collect()] == [("a", 2, 1, 3, None), ("b", 2, 0, None, 3.5), ("c", 2, 2, None, None)]
