@@ -62,6 +62,23 @@ def test_untouched_partitions_keep_their_files(spark, medium_dir):
     assert kept and kept <= files_after
 
 
+def test_corrections_all_over_a_table_rewrite_no_stored_file(spark):
+    # Results made up for the test: the second drop corrects one race of every range, the third drop corrects it again.
+    from pyspark.sql import functions as F
+
+    house = weekly.Lakehouse(spark, "", new_workspace(spark, "corrections"))
+    schema = weekly.processed_schema(RESULTS)
+    files, found = [], []
+    for points, drop, step in ((1, "2021-03-21", 1), (2, "2021-03-28", 100), (3, "2021-04-04", 200)):
+        ids = spark.range(0, 1000, step).withColumns({"result_id": F.col("id"), "race_id": F.col("id"), "points": F.lit(points), "file_date": F.lit(drop)})
+        rows = ids.select(*((F.col(f.name) if f.name in ids.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+        house.store.upsert("results", rows, weekly.reloading_upsert(RESULTS.merge_keys, drop))
+        files.append(set(spark.read.parquet(house.store.path("results")).inputFiles()))
+        found.append({r.points: r["count"] for r in house.store.read("results").groupBy("points").count().collect()})
+    assert found == [{1: 1000}, {1: 990, 2: 10}, {1: 990, 2: 5, 3: 5}]
+    assert files[0] < files[1] < files[2]
+
+
 def test_race_partitions_grow_far_slower_than_races(spark):
     from pyspark.sql import functions as F
 
