@@ -98,6 +98,25 @@ def test_facts_are_shuffled_once_for_reports_by_race(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_facts_are_sorted_once_and_keep_each_keys_latest_drop(spark):
+    from pitwall.plans.ingest import latest_lines
+
+    rows = spark.createDataFrame(
+        [(1, 1, "a", "d1"), (1, 1, "a", "d1"), (1, 1, "b", "d2"), (1, 2, None, "d1"), (1, 2, None, "d1"),
+         (1, None, "a", "d1"), (1, None, "a", "d1"), (1, None, "b", "d1"), (1, None, "a", "d2")],
+        "race_id int, lap int, time string, drop string",
+    )
+    left = latest_lines(rows, ["race_id", "lap"], "drop", "drop")
+    assert left._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    expected = [(1, 1, "b", "d2"), (1, 2, None, "d1"), (1, None, "a", "d1"), (1, None, "a", "d2"), (1, None, "b", "d1")]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
+    assert [tuple(r) for r in left.filter("time = 'b' AND lap = 1").collect()] == [(1, 1, "b", "d2")]
+
+    both = spark.createDataFrame([(1, 1, "a"), (1, 1, "b")], "race_id int, lap int, time string")
+    with pytest.raises(Exception, match="several rows for one key"):
+        latest_lines(both, ["race_id", "lap"], "drop").collect()
+
+
 def _brute_force_standings(rr_after: dict[str, pd.DataFrame], drops: list[str]) -> dict:
     """Replay the standings rule in plain pandas."""
     table: dict = {}
