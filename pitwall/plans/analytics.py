@@ -148,9 +148,10 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
     """Per race, the driver or drivers who set its fastest lap, with their first
     lap at that time."""
     timed = _keyed_laps(laps).filter(F.col("milliseconds").isNotNull())
-    best = timed.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return timed.join(best, ["race_id", "milliseconds"]).groupBy("race_id", "driver_id").agg(
-        F.min("lap").alias("lap"), F.first("milliseconds").alias("milliseconds")
+    drivers = timed.groupBy("race_id", "driver_id").agg(F.min(F.struct("milliseconds", "lap")).alias("best"))
+    fastest = F.min("best.milliseconds").over(Window.partitionBy("race_id"))
+    return drivers.withColumn("fastest", fastest).filter("best.milliseconds = fastest").select(
+        "race_id", "driver_id", "best.lap", "best.milliseconds"
     )
 
 

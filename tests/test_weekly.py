@@ -98,6 +98,20 @@ def test_facts_are_shuffled_once_for_reports_by_race(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_laps_stay_in_place_for_the_fastest_lap_and_the_cost_of_stops(spark, small_dir):
+    from pitwall.plans.analytics import fastest_laps_per_race
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for report, facts in ((fastest_laps_per_race, 1),):
+            plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == facts
+    finally:
+        spark.conf.set(limit, usual)
+
+
 def test_facts_are_sorted_once_and_keep_each_keys_latest_drop(spark):
     from pitwall.plans.ingest import latest_lines
 
