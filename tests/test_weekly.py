@@ -100,12 +100,13 @@ def test_facts_are_shuffled_once_for_reports_by_race(spark, small_dir):
 
 def test_laps_stay_in_place_for_the_fastest_lap_and_the_cost_of_stops(spark, small_dir):
     from pitwall.plans.analytics import fastest_laps_per_race
+    from pitwall.plans.races import pit_stop_loss
 
     limit = "spark.sql.autoBroadcastJoinThreshold"
     usual = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        for report, facts in ((fastest_laps_per_race, 1),):
+        for report, facts in ((fastest_laps_per_race, 1), (pit_stop_loss, 2)):
             plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
             assert plan.count("Exchange hashpartitioning") == facts
     finally:
