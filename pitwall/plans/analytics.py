@@ -200,25 +200,22 @@ def gaps_to_leader(laps: DataFrame) -> DataFrame:
     )
 
 
+def stops_by_race(pit_stops: DataFrame) -> DataFrame:
+    """Per race, a map from each driver with a pit stop to the different laps of the stops.
+
+    Joined by race, it leaves laps where they are grouped by race.
+    """
+    stops = pit_stops.dropna(subset=["race_id", "driver_id", "lap"]).groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("stops"))
+    return stops.groupBy("race_id").agg(F.map_from_entries(F.collect_list(F.struct("driver_id", "stops"))).alias("drivers"))
+
+
 def stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Split each driver's race at its pit-stop laps: a lap's stint is one plus
     the number of distinct stop laps strictly before it."""
-    keys = ["race_id", "driver_id"]
-    lap_rows = _keyed_laps(laps).select(*keys, "lap", "milliseconds", F.lit(0).alias("__stop"))
-    stop_rows = (
-        pit_stops.filter(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("lap").isNotNull())
-        .select(*keys, "lap").distinct()
-        .select(*keys, "lap", F.lit(None).cast(T.IntegerType()).alias("milliseconds"), F.lit(1).alias("__stop"))
-    )
-    # Stops sort after the laps of the same number, so a stop ends its lap's stint.
-    order = Window.partitionBy(*keys).orderBy("lap", "__stop").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    marked = lap_rows.unionByName(stop_rows).withColumn(
-        "stint", (F.sum("__stop").over(order) + 1).cast(T.IntegerType())
-    )
-    # A stop row counted itself; lap rows see only earlier stops.
-    return marked.filter(F.col("__stop") == 0).groupBy(*keys, "stint").agg(
+    rows = _keyed_laps(laps).select("race_id", "driver_id", "lap", "milliseconds").join(stops_by_race(pit_stops), "race_id", "left")
+    earlier = F.filter(F.try_element_at("drivers", F.col("driver_id")), lambda stop: stop < F.col("lap"))
+    stint = (F.coalesce(F.array_size(earlier), F.lit(0)) + 1).cast(T.IntegerType())
+    return rows.select("race_id", "driver_id", "lap", "milliseconds", stint.alias("stint")).groupBy("race_id", "driver_id", "stint").agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
         F.count(F.lit(1)).alias("laps"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.datasets import LAP_TIMES, LAST_DROP, PIT_STOPS, RACES, RESULTS
-from pitwall.plans.analytics import fastest_laps
+from pitwall.plans.analytics import fastest_laps, stops_by_race
 from pitwall.plans.bulk import race_results_after
 from pitwall.plans.ingest import processed_facts
 from pitwall.sources.raw import read_raw
@@ -41,13 +41,10 @@ def stop_losses(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Per race, the median time that a stop costs on its in-lap, its out-lap and both.
 
     A driver's clean laps are those that no stop touches; their median is what the
-    in-lap and out-lap are compared with.  Stops are joined by race, as one map of its
-    drivers, so that laps stay where they are grouped by race.
+    in-lap and out-lap are compared with.
     """
     keys = ["race_id", "driver_id"]
-    stops = pit_stops.dropna(subset=[*keys, "lap"]).groupBy(*keys).agg(F.collect_set("lap").alias("stops"))
-    races = stops.groupBy("race_id").agg(F.map_from_entries(F.collect_list(F.struct("driver_id", "stops"))).alias("drivers"))
-    timed = laps.dropna(subset=[*keys, "lap", "milliseconds"]).select(*keys, "lap", "milliseconds").join(races, "race_id")
+    timed = laps.dropna(subset=[*keys, "lap", "milliseconds"]).select(*keys, "lap", "milliseconds").join(stops_by_race(pit_stops), "race_id")
     timed = timed.select(*keys, "lap", "milliseconds", F.try_element_at("drivers", F.col("driver_id")).alias("stops")).dropna(subset="stops")
     touched = F.array_contains("stops", F.col("lap")) | F.array_contains("stops", F.col("lap") - 1)
     drivers = timed.groupBy(*keys).agg(

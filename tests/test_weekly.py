@@ -113,6 +113,13 @@ def test_laps_stay_in_place_for_the_fastest_lap_and_the_cost_of_stops(spark, sma
         spark.conf.set(limit, usual)
 
 
+def test_stints_follow_from_laps_sorted_once(spark, small_dir):
+    from pitwall.plans.analytics import stints_between_stops
+
+    plan = stints_between_stops(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan and plan.count("Window [") == 2
+
+
 def test_facts_are_sorted_once_and_keep_each_keys_latest_drop(spark):
     from pitwall.plans.ingest import latest_lines
 
