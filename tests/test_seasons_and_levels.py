@@ -99,3 +99,11 @@ def test_column_profile(spark):
     df = spark.createDataFrame([("é a", 1.5, None), (None, 2.0, None)], "a string, b float, c date")
     assert [tuple(r) for r in column_profile(df).collect()] == [("a", 2, 1, 3, None), ("b", 2, 0, None, 3.5), ("c", 2, 2, None, None)]
     assert column_profile(df.where(F.lit(False))).first().asDict() == {"column_name": "a", "row_count": 0, "nulls": 0, "characters": None, "total": None}
+
+
+def test_views_are_no_drops(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE with_views LOCATION '{tmp_path}/tables'")
+    spark.sql("CREATE TABLE with_views.results_20210321 (id INT) USING parquet")
+    spark.sql("CREATE VIEW with_views.v_results AS SELECT * FROM with_views.results_20210321")
+    spark.range(1).createOrReplaceTempView("v_of_the_session")
+    assert RawTables("with_views").drops(spark) == ["2021-03-21"]
