@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.datasets import CIRCUITS
 from pitwall.operators.differences import changed_rows
 from pitwall.operators.quality import column_profile
-from pitwall.plans import careers, weekly
+from pitwall.plans import careers, seasons, weekly
 from pitwall.plans.ingest import processed_facts
 from pitwall.datasets import LAST_DROP, RESULTS
 from pitwall.sources.files import CSV_OPTIONS, DropFolders, RawTables
@@ -107,3 +107,25 @@ def test_views_are_no_drops(spark, tmp_path):
     spark.sql("CREATE VIEW with_views.v_results AS SELECT * FROM with_views.results_20210321")
     spark.range(1).createOrReplaceTempView("v_of_the_session")
     assert RawTables("with_views").drops(spark) == ["2021-03-21"]
+
+
+def test_round_standings_read_the_results_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # A scores in rounds 1 and 4; B, without a nationality, starts in round 2 and has no points in round 4.
+    rows = [(1, 2020, "A", "x", 5.0, 1), (2, 2020, "B", None, 9.0, 1), (4, 2020, "A", "x", 4.0, 2), (4, 2020, "B", None, None, 3)]
+    given = spark.createDataFrame(
+        rows, "race_id long, race_year int, driver_name string, driver_nationality string, points float, position int"
+    )
+    rounds = spark.createDataFrame([(i, i) for i in range(1, 6)], "race_id long, round int")
+    found = seasons.standings_by_round(given.mapInArrow(counted, given.schema), rounds).collect()
+    assert {tuple(r) for r in found} == {
+        (2020, 1, "A", "x", 5.0, 1, 1), (2020, 2, "A", "x", 5.0, 1, 2), (2020, 4, "A", "x", 9.0, 1, 1),
+        (2020, 2, "B", None, 9.0, 1, 1), (2020, 4, "B", None, 9.0, 1, 1),
+    }
+    assert len(found) == 5 and read.value == len(rows)
