rebuild_layers: derive the touched seasons once for both standings

Symptom: after every drop, the race results of all touched seasons were put together twice, once for the driver standings and once for the team standings.
Evidence: Spark's event log of a rebuild over 1.3 million lap rows: 7,723,043 rows read, 709 stages and 80.9 MB shuffled; the standings steps took 14.8 CPU seconds.
Fix: the columns that standings need are kept on the executors' disks until both tables are written, then released.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2362 -> 2041 s, shuffle 8.45 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 2.36 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10291 -> 7490 s, shuffle 52.33 -> 51.75 GB, spill 0.59 -> 0.59 GB, read 39.13 -> 14.22 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1435 -> 1435 MB.

@@ -87,6 +87,8 @@ RACE_RESULTS_TIE_BREAK = (
 
 DRIVER_STANDINGS_KEYS = ("race_year", "driver_name", "driver_nationality")
 TEAM_STANDINGS_KEYS = ("race_year", "team")
+#: Columns of race results that the standings are made from.
+STANDINGS_INPUT = (*DRIVER_STANDINGS_KEYS, "team", "points", "position")
 RACE_RESULTS_KEYS = ("race_id", "driver_name")
 CALCULATED_KEYS = ("driver_id", "race_id")
 

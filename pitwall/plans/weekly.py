@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from pitwall.datasets import (
     ALL_DATASETS,
@@ -235,14 +236,19 @@ class Lakehouse:
     def refresh_standings(self, file_date: str, fresh: bool = False) -> None:
         """Recompute the seasons the drop touched, in full, and upsert them."""
         touched = derived.affected_seasons(self.store.read("race_results"), file_date)
-        for name, rows, keys in (
-            ("driver_standings", derived.driver_standings(touched), derived.DRIVER_STANDINGS_KEYS),
-            ("team_standings", derived.team_standings(touched), derived.TEAM_STANDINGS_KEYS),
-        ):
-            if fresh:
-                self.store.replace(name, rows)
-            else:
-                self.store.upsert(name, rows, lambda t, s, k=keys: upsert_all(t, s, k, null_safe=True))
+        # Both standings are made from these rows: kept on disk, they are derived once.
+        touched = touched.select(*derived.STANDINGS_INPUT).persist(StorageLevel.DISK_ONLY)
+        try:
+            for name, rows, keys in (
+                ("driver_standings", derived.driver_standings(touched), derived.DRIVER_STANDINGS_KEYS),
+                ("team_standings", derived.team_standings(touched), derived.TEAM_STANDINGS_KEYS),
+            ):
+                if fresh:
+                    self.store.replace(name, rows)
+                else:
+                    self.store.upsert(name, rows, lambda t, s, k=keys: upsert_all(t, s, k, null_safe=True))
+        finally:
+            touched.unpersist()
 
     def refresh_calculated(self, file_date: str, fresh: bool = False) -> None:
         now = drop_time(file_date)

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from pitwall.datasets import ALL_DATASETS, LAP_TIMES, PIT_STOPS, QUALIFYING, RESULTS
-from pitwall.plans import bulk, seasons, weekly
+from pitwall.plans import bulk, derived, seasons, weekly
 from pitwall.plans.ingest import processed_facts
 from pitwall.session import new_workspace
 from pitwall.sources.raw import drops_up_to
@@ -79,6 +79,31 @@ def test_corrections_all_over_a_table_rewrite_no_stored_file(spark):
     assert files[0] < files[1] < files[2]
 
 
+def test_touched_seasons_are_derived_once_for_both_standings(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # Race results made up for the test: a driver and a team without a name, a result that comes twice and one without a season.
+    columns = derived.RACE_RESULTS_SCHEMA.fieldNames()
+    results = [(2000, "A", "X", 8.0, 1), (2000, None, "X", 6.0, 2), (2000, None, "X", 6.0, 2), (2000, "B", None, None, None), (None, "A", "X", 9.0, 1)]
+    rows = [dict(zip(("race_year", "driver_name", "team", "points", "position"), r), file_date="2021-03-21") for r in results]
+    house = weekly.Lakehouse(spark, "", new_workspace(spark, "standings"))
+    house.store.replace("race_results", spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], derived.RACE_RESULTS_SCHEMA))
+
+    derivations, affected_seasons = spark.sparkContext.accumulator(0), derived.affected_seasons
+
+    def counted(points):
+        derivations.add(1)
+        return points
+
+    monkeypatch.setattr(derived, "affected_seasons", lambda *of: affected_seasons(*of).withColumn("points", F.udf(counted, "float")("points")))
+    house.refresh_standings("2021-03-21", fresh=True)
+    assert derivations.value == 4
+    drivers = {(r.driver_name, r.total_points, r.wins, r["rank"]) for r in house.store.read("driver_standings").collect()}
+    teams = {(r.team, r.total_points, r.wins, r["rank"]) for r in house.store.read("team_standings").collect()}
+    assert drivers == {(None, 12.0, 0, 1), ("A", 8.0, 1, 2), ("B", None, 0, 3)}
+    assert teams == {("X", 20.0, 1, 1), (None, None, 0, 2)}
+
+
 def test_race_partitions_grow_far_slower_than_races(spark):
     from pyspark.sql import functions as F
 
