ingest_lap_times: read stored laps in an upsert only for keys that a drop holds twice

Symptom: every drop read the stored laps of all races it touched, only to find that its own rows replace them; later loads do that by themselves.
Evidence: on 13.1 million laps, one run read 42,492,932 rows in 35 scans with 16 broadcast joins, and shuffled 510 MB.
Fix: an upsert of whole rows looks up stored rows only for keys that several new rows share, since only those can stop the job; without any, no stored file is read. Loads of results, pit stops, qualifying and race results do the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1416 -> 1191 s, shuffle 5.14 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 1.66 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8278 -> 5597 s, shuffle 30.84 -> 30.73 GB, spill 0.00 -> 0.00 GB, read 30.94 -> 10.00 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 705 -> 537 MB.

@@ -163,7 +163,7 @@ class Lakehouse:
             self.store.replace(dataset.name, fact_batch(dataset, shaped))
         else:
             keys = dataset.merge_keys
-            self.store.upsert(dataset.name, fact_batch(dataset, shaped), reloading_upsert(keys, file_date))
+            self.store.upsert(dataset.name, fact_batch(dataset, shaped), reloading_upsert(keys, file_date), whole_rows=True)
         return has_rows
 
     def _set_aside_bad_results(self, raw: DataFrame, file_date: str) -> DataFrame:
@@ -231,7 +231,7 @@ class Lakehouse:
             self.store.replace("race_results", batch)
             return
         keys = derived.RACE_RESULTS_KEYS
-        self.store.upsert("race_results", batch, reloading_upsert(keys, file_date))
+        self.store.upsert("race_results", batch, reloading_upsert(keys, file_date), whole_rows=True)
 
     def refresh_standings(self, file_date: str, fresh: bool = False) -> None:
         """Recompute the seasons the drop touched, in full, and upsert them."""

@@ -202,6 +202,7 @@ class Store:
         name: str,
         source: DataFrame,
         merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+        whole_rows: bool = False,
     ) -> None:
         """Apply ``merge(stored_rows, source)`` to the partitions ``source`` touches.
 
@@ -211,6 +212,10 @@ class Store:
         The partition has to follow from the merge key, so that a stored row
         with a matching key lies in a touched partition.  The source is
         computed once, into a new folder below the shared root.
+
+        ``whole_rows`` says that ``merge`` replaces a matched row by the whole source
+        row, as ``upsert_all`` does.  A further load does that by itself, so in a table
+        with keys ``merge`` then receives only stored rows that several source rows match.
         """
         spec = self.specs[name]
         staged = self._with_partition(spec, source)
@@ -225,10 +230,16 @@ class Store:
         staged = self.spark.read.schema(staged.schema).parquet(folder)
         part = spec.partition_column
         if spec.keys:
+            matching = staged.select(*spec.keys, part)
+            if whole_rows:
+                repeated = all_not_null(spec.keys) & (F.col("count") > 1)
+                matching = matching.groupBy(*matching.columns).count().filter(repeated)
             # A list bounded by the table's partition count, not by its data.
-            touched = [r[part] for r in staged.select(part).distinct().collect()]
+            touched = [r[part] for r in matching.select(part).distinct().collect()]
             stored, last = self._current(name)
-            known = stored.filter(F.col(part).isin([*touched, ALL_RACES])).join(staged.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
+            # Without a partition to look into, the stored files are not read.
+            known = stored.filter(F.col(part).isin([*touched, ALL_RACES] if touched else []))
+            known = known.join(matching.select(*spec.keys).distinct(), list(spec.keys), "left_semi")
             merged = merge(known.select(*spec.schema.fieldNames()), staged.select(*spec.schema.fieldNames()))
             self._write(name, merged, "append", last + 1)
             return

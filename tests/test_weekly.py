@@ -104,6 +104,44 @@ def test_touched_seasons_are_derived_once_for_both_standings(spark, monkeypatch)
     assert teams == {("X", 20.0, 1, 1), (None, None, 0, 2)}
 
 
+def test_an_upsert_reads_stored_rows_only_for_keys_that_come_twice(spark, monkeypatch):
+    from pitwall.tables import Store
+
+    # Results made up for the test; those without an id match no stored row.
+    schema = weekly.processed_schema(RESULTS)
+
+    def rows(drop, *results):
+        given = [{"result_id": i, "race_id": 1, "points": p, "file_date": drop} for i, p in results]
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in given], schema)
+
+    def load(drop, *results):
+        merge = weekly.reloading_upsert(RESULTS.merge_keys, drop)
+        house.store.upsert("results", rows(drop, *results), merge, whole_rows=True)
+
+    def stored():
+        return sorted(((r.result_id, r.points) for r in house.store.read("results").collect()), key=str)
+
+    house = weekly.Lakehouse(spark, "", new_workspace(spark, "twice"))
+    plans, write = [], Store._write
+
+    def planned(store, name, df, *how):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(store, name, df, *how)
+
+    monkeypatch.setattr(Store, "_write", planned)
+    load("2021-03-21", (1, 1.0), (2, 1.0), (None, 1.0))
+    load("2021-03-28", (2, 2.0), (3, 2.0), (3, 2.5), (None, 2.0), (None, 2.0))
+    load("2021-04-04", (1, 3.0), (None, 3.0))
+    expected = [(1, 3.0), (2, 2.0), (3, 2.0), (3, 2.5), (None, 1.0), (None, 2.0), (None, 2.0), (None, 3.0)]
+    assert stored() == sorted(expected, key=str)
+    assert plans[1].count("Relation") > 1 and plans[2].count("Relation") == 1
+    load("2021-04-04", (1, 3.0), (None, 3.0))
+    assert stored() == sorted(expected, key=str)
+    with pytest.raises(Exception, match="several source rows match one stored row"):
+        load("2021-04-11", (2, 4.0), (2, 5.0))
+    assert stored() == sorted(expected, key=str)
+
+
 def test_race_partitions_grow_far_slower_than_races(spark):
     from pyspark.sql import functions as F
 
