@@ -142,6 +142,23 @@ def test_an_upsert_reads_stored_rows_only_for_keys_that_come_twice(spark, monkey
     assert stored() == sorted(expected, key=str)
 
 
+def test_a_weekly_drop_reads_no_stored_fact(spark, small_dir, monkeypatch):
+    from pitwall.tables import Store
+
+    house = weekly.Lakehouse(spark, small_dir, new_workspace(spark, "batch"))
+    first, second = drops_up_to(spark, small_dir)[:2]
+    house.ingest(first, fresh=True)
+    reads, write = {}, Store._write
+
+    def planned(store, name, df, *how):
+        reads[name] = df._jdf.queryExecution().optimizedPlan().toString().count("Relation")
+        write(store, name, df, *how)
+
+    monkeypatch.setattr(Store, "_write", planned)
+    house.ingest(second)
+    assert reads == {d.name: 1 for d in ALL_DATASETS}
+
+
 def test_race_partitions_grow_far_slower_than_races(spark):
     from pyspark.sql import functions as F
 
